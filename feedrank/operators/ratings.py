@@ -16,6 +16,28 @@ def known_ts(ts: str = "ts"):
     return F.col(ts).isNotNull() & (F.col(ts) != UNKNOWN_TS)
 
 
+def rating_partials(ratings: DataFrame) -> DataFrame:
+    """Mergeable per-pair summary: the latest (known, time, score) and the earliest known time.
+
+    Merging summaries with :func:`merge_rating_partials` gives the same result
+    as summarising all rows at once, so batches can be summarised separately.
+    """
+    rows = ratings.select("user_id", "item_id", "score", "ts").withColumn("_known", known_ts())
+    return (rows.groupBy("user_id", "item_id")
+            .agg(F.max(F.struct("_known", F.when(F.col("_known"), F.col("ts")).alias("t"), "score")).alias("latest"),
+                 F.min(F.when(F.col("_known"), F.col("ts"))).alias("first_ts")))
+
+
+def merge_rating_partials(partials: DataFrame) -> DataFrame:
+    """Combine summaries of the same pairs (associative, commutative, idempotent)."""
+    return partials.groupBy("user_id", "item_id").agg(F.max("latest").alias("latest"),
+                                                      F.min("first_ts").alias("first_ts"))
+
+
+def finish_rating_partials(partials: DataFrame) -> DataFrame:
+    return partials.select("user_id", "item_id", F.col("latest.score").alias("score"), F.col("first_ts").alias("ts"))
+
+
 def upsert_ratings(ratings: DataFrame, updates: DataFrame | None = None) -> DataFrame:
     """One rating per (user_id, item_id): the latest score with the original time.
 
@@ -25,11 +47,7 @@ def upsert_ratings(ratings: DataFrame, updates: DataFrame | None = None) -> Data
     result depends on no row order and re-applying it changes nothing.
     """
     rows = ratings if updates is None else ratings.unionByName(updates)
-    rows = rows.select("user_id", "item_id", "score", "ts").withColumn("_known", known_ts())
-    return (rows.groupBy("user_id", "item_id")
-            .agg(F.max(F.struct("_known", F.when(F.col("_known"), F.col("ts")).alias("t"), "score")).alias("_latest"),
-                 F.min(F.when(F.col("_known"), F.col("ts"))).alias("ts"))
-            .select("user_id", "item_id", F.col("_latest.score").alias("score"), "ts"))
+    return finish_rating_partials(rating_partials(rows))
 
 
 def combined_ratings(ratings: DataFrame, actions: DataFrame) -> DataFrame:

@@ -36,7 +36,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _field(i: int) -> Column:
-    return F.col("_f")[i]
+    """The i-th field (from 0), null when the line has fewer fields."""
+    return F.get(F.col("_f"), F.lit(i))
 
 
 def _to_long(field: Column) -> Column:

@@ -38,12 +38,12 @@ def _norm_value(v):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.value // 1000
+    if hasattr(v, "asDict"):
+        return tuple(_norm_value(x) for x in v.asDict().values())
+    if isinstance(v, dict):
+        return tuple(_norm_value(x) for x in v.values())
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm_value(x) for x in v)
-    if isinstance(v, dict):
-        return tuple((k, _norm_value(x)) for k, x in v.items())
-    if hasattr(v, "asDict"):
-        return tuple((k, _norm_value(x)) for k, x in v.asDict().items())
     return v
 
 
