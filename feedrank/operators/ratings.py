@@ -8,12 +8,9 @@ from pyspark.sql import functions as F
 from feedrank.operators.engagement import implicit_ratings
 from feedrank.operators.ranking import global_rank
 
-# A stored time of 1970-01-01 00:00:00 marks an unknown rating time.
-UNKNOWN_TS = F.timestamp_seconds(F.lit(0))
-
-
 def known_ts(ts: str = "ts"):
-    return F.col(ts).isNotNull() & (F.col(ts) != UNKNOWN_TS)
+    """A stored time of 1970-01-01 00:00:00 marks an unknown rating time."""
+    return F.col(ts).isNotNull() & (F.col(ts) != F.timestamp_seconds(F.lit(0)))
 
 
 def rating_partials(ratings: DataFrame) -> DataFrame:

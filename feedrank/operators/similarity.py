@@ -13,14 +13,13 @@ from pyspark.sql import types as T
 from feedrank.operators.ranking import top_k_per_key
 
 SCORE_PLACES = 6
-NEIGHBOUR_ORDER = [F.col("score").desc(), F.col("rec_id").asc()]
 
 
 def _rank_edges(edges: DataFrame, min_score: float, top_k: int | None) -> DataFrame:
     """Round, threshold on the rounded score, and rank per item, best first, ties by rec_id."""
     scored = (edges.withColumn("score", F.round("score", SCORE_PLACES))
               .filter(F.col("score") > min_score))
-    return top_k_per_key(scored, ["item_id"], NEIGHBOUR_ORDER, top_k).select("item_id", "rank", "rec_id", "score")
+    return top_k_per_key(scored, ["item_id"], [F.col("score").desc(), F.col("rec_id").asc()], top_k).select("item_id", "rank", "rec_id", "score")
 
 
 def _mirror(half: DataFrame) -> DataFrame:
