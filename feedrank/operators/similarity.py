@@ -81,9 +81,12 @@ def _block_pair_edges(floor: float):
         sims = a @ b.T
         ia = left["item_id"].to_numpy()
         ib = right["item_id"].to_numpy()
-        keep = (sims > floor) & (ia[:, None] < ib[None, :])
+        keep = sims > floor
+        if lo_block == hi_block:
+            keep &= ia[:, None] < ib[None, :]
         r, c = np.nonzero(keep)
-        return pd.DataFrame({"i": ia[r], "j": ib[c], "score": sims[r, c]})
+        i, j = ia[r], ib[c]
+        return pd.DataFrame({"i": np.minimum(i, j), "j": np.maximum(i, j), "score": sims[r, c]})
     return compute
 
 
