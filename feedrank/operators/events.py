@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
+from feedrank.session import materialize
+
 EVENT_COLUMNS = ["event_id", "user_id", "item_id", "action", "ts"]
 
 
@@ -21,15 +24,15 @@ def append_events(log: DataFrame, batch: DataFrame) -> DataFrame:
 def append_to_log(batch: DataFrame, log_path: str) -> DataFrame:
     """Append a batch's new events to the Parquet log at ``log_path``; returns what was added.
 
-    The new events are computed against the current log and checkpointed
-    before the write, so the write never reads the folder it appends to.
+    The new events are computed against the current log and written to the
+    checkpoint folder before the append, so the write never reads the folder it appends to.
     """
     spark = batch.sparkSession
     try:
         log = spark.read.parquet(log_path)
-    except Exception:
+    except AnalysisException:
         log = spark.createDataFrame([], batch.select(*EVENT_COLUMNS).schema)
-    new = (batch.select(*EVENT_COLUMNS).dropDuplicates(["event_id"])
-           .join(log.select("event_id"), "event_id", "left_anti")).checkpoint()
+    new = materialize(batch.select(*EVENT_COLUMNS).dropDuplicates(["event_id"])
+                      .join(log.select("event_id"), "event_id", "left_anti"), "new_events")
     new.write.mode("append").parquet(log_path)
     return new

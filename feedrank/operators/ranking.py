@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedrank.session import checkpoint_root
+from feedrank.session import materialize
 
 
 def _cols(cols: Sequence[str | Column]) -> list[Column]:
@@ -40,15 +40,13 @@ def global_rank(df: DataFrame, order: Sequence[str | Column], group: Sequence[st
     partition and group, a table bounded by the number of partitions plus the
     number of groups) give each partition's starting offset.  ``order`` must be
     a total order (end it with a unique key) for positions to be reproducible.
-    The tagged rows are checkpointed so both passes see the same partitions.
+    The tagged rows are written once, so both passes read the same tags.
     """
-    checkpoint_root(df.sparkSession)
     keys = [*_cols(group), *_cols(order)]
-    tagged = (df.repartitionByRange(*keys)
-              .sortWithinPartitions(*keys)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    tagged = materialize(df.repartitionByRange(*keys)
+                         .sortWithinPartitions(*keys)
+                         .withColumn("_pid", F.spark_partition_id())
+                         .withColumn("_mid", F.monotonically_increasing_id()), "ranked")
     tallies = tagged.groupBy("_pid", *group).agg(F.min("_mid").alias("_first"),
                                                 F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

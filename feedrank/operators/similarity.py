@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedrank.operators.ranking import top_k_per_key
+from feedrank.session import materialize
 
 SCORE_PLACES = 6
 
@@ -37,12 +38,12 @@ def sparse_cosine_join(postings: DataFrame, min_score: float = 0.4, top_k: int |
     weights, which add nothing), then the postings are self-joined on the term
     for ``item_id < rec_id`` only and the products summed per pair with
     map-side partial aggregation; the half is mirrored.  The unit postings
-    are checkpointed once for both sides of the join.  Cost is the sum of
+    are written once for both sides of the join.  Cost is the sum of
     squared posting-list lengths.
     """
     w = postings.filter(F.col("weight") != 0)
     norm = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy("item_id")))
-    unit = w.withColumn("u", F.col("weight") / norm).select("item_id", "term", "u").checkpoint()
+    unit = materialize(w.withColumn("u", F.col("weight") / norm).select("item_id", "term", "u"), "unit_postings")
     a, b = unit.alias("a"), unit.alias("b")
     half = (a.join(b, (F.col("a.term") == F.col("b.term")) & (F.col("a.item_id") < F.col("b.item_id")))
             .groupBy(F.col("a.item_id").alias("i"), F.col("b.item_id").alias("j"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedrank.operators import users as U
-from feedrank.session import fresh_folder
+from feedrank.session import fresh_folder, materialize
 from feedrank.sources import sinks
 from feedrank.sources.tables import table
 
@@ -21,7 +21,7 @@ def add_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register sign-ups; writes the new reader table and the rejected requests."""
     out_dir = fresh_folder(spark, "add_users")
     readers = table(spark, tables_dir, "readers")
-    decisions = U.registration_decisions(readers, table(spark, tables_dir, "signups")).checkpoint()
+    decisions = materialize(U.registration_decisions(readers, table(spark, tables_dir, "signups")), "signup_decisions")
     sinks.overwrite_table(decisions.filter(F.col("reason").isNotNull()), f"{out_dir}/rejected_signups")
     return spark.read.parquet(sinks.overwrite_table(U.add_users(readers, decisions), f"{out_dir}/readers"))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -62,3 +62,16 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Write ``df`` once to a new Parquet folder under the checkpoint root and read it back.
+
+    This cuts the lineage like a reliable checkpoint, survives the loss of
+    executors (the files are on shared storage) and, unlike an eager RDD
+    checkpoint of an unpersisted frame, computes the input only once.
+    """
+    spark = df.sparkSession
+    path = fresh_folder(spark, f"stages/{purpose}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -143,3 +143,19 @@ def test_history_keeps_21(spark):
                                  "msg_offset long, user_id long, item_id long, score double, ts timestamp, arrived timestamp")
     hist = RT.recent_ratings(msgs).collect()
     assert len(hist) == 21 and {r["item_id"] for r in hist} == set(range(4, 25))
+
+
+def test_candidates_exact_for_heavy_readers(spark):
+    import random
+    rnd = random.Random(11)
+    graph = spark.createDataFrame([(1, j, round(rnd.random(), 3)) for j in range(2, 60)],
+                                  "item_id long, rec_id long, score double")
+    trigger = spark.createDataFrame([(u, 1) for u in range(1, 6)], "user_id long, item_id long")
+    seen_rows = [(u, j) for u in range(1, 6) for j in range(2, 60) if rnd.random() < 0.1 * u]
+    seen = spark.createDataFrame(seen_rows + [(u, 1) for u in range(1, 6)], "user_id long, item_id long")
+    edges = sorted(((s, j) for _, j, s in graph.collect()), key=lambda x: (-x[0], x[1]))
+    got = RT.candidates(trigger, graph, seen, k=5, headroom=3).collect()
+    for u in range(1, 6):
+        seen_u = {j for uu, j in seen_rows if uu == u}
+        want = [j for s, j in edges if j not in seen_u][:5]
+        assert [r["rec_id"] for r in sorted((r for r in got if r["user_id"] == u), key=lambda r: r["rank"])] == want
