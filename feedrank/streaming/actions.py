@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from feedrank.operators.engagement import MARK_CODES, action_score
-from feedrank.streaming.common import ARRIVAL, latest_by_key, read_batches, run_until_idle, write_batch
+from feedrank.streaming.common import ARRIVAL, read_batches, run_until_idle, write_batch
 
 
 def rating_message(user_id: str = "user_id", item_id: str = "item_id", score: str = "score", ts: str = "ts"):
@@ -41,90 +38,157 @@ MARK_OUT = T.StructType([
     T.StructField("item_id", T.LongType()), T.StructField("kind", T.StringType()),
     T.StructField("delta", T.IntegerType()), T.StructField("ts", T.TimestampType()),
 ])
+MARK_KEY = ["user_id", "item_id", "kind"]
 MARK_STATE = T.StructType([
-    T.StructField("is_set", T.BooleanType()), T.StructField("last_us", T.LongType()),
-    T.StructField("last_event", T.LongType()),
+    T.StructField("user_id", T.LongType()), T.StructField("item_id", T.LongType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("last", T.StructType([T.StructField("ts", T.TimestampType()),
+                                        T.StructField("event_id", T.LongType()),
+                                        T.StructField("is_set", T.BooleanType())])),
+])
+COUNTS = T.StructType([
+    T.StructField("item_id", T.LongType()), T.StructField("views", T.LongType()),
+    T.StructField("likes", T.LongType()), T.StructField("collects", T.LongType()),
 ])
 
 
-def _apply_marks(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    user_id, item_id, kind = key
-    is_set, last = False, None
-    if state.exists:
-        is_set, last_us, last_event = state.get
-        last = (last_us, last_event)
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(ARRIVAL, kind="stable")
-    out = []
-    ts_us = rows["ts"].astype("datetime64[us]").astype("int64")
-    for event_id, sets, t, ts in zip(rows["event_id"], rows["is_set"], ts_us, rows["ts"]):
-        at = (int(t), int(event_id))
-        # Events at or below the last applied one of the key (copies, late rows) are ignored.
-        if last is not None and at <= last:
-            continue
-        last = at
-        if bool(sets) != is_set:
-            is_set = bool(sets)
-            out.append((int(event_id), 1 if is_set else -1, ts))
-    state.update((is_set, last[0], last[1]))
-    yield pd.DataFrame({"event_id": [o[0] for o in out], "user_id": [user_id] * len(out),
-                        "item_id": [item_id] * len(out), "kind": [kind] * len(out),
-                        "delta": pd.Series([o[1] for o in out], dtype="int32"),
-                        "ts": pd.Series([o[2] for o in out], dtype="datetime64[ns]")})
-
-
-def mark_changes(actions: DataFrame) -> DataFrame:
-    """Streaming +1 / -1 per effective like or collect change, state per (reader, article, kind)."""
+def mark_events(actions: DataFrame) -> DataFrame:
+    """Like / collect set and undo events of known readers, with ``kind`` and ``is_set``."""
     kind = F.lit(None).cast("string")
     is_set = F.lit(None).cast("boolean")
     for name, (set_code, undo_code) in MARK_CODES.items():
         kind = F.when(F.col("action").isin(set_code, undo_code), F.lit(name)).otherwise(kind)
         is_set = F.when(F.col("action") == set_code, True).when(F.col("action") == undo_code, False).otherwise(is_set)
-    marks = (actions.filter(F.col("user_id").isNotNull()).withColumn("kind", kind).withColumn("is_set", is_set)
-             .filter(F.col("kind").isNotNull())
-             .select("event_id", "user_id", "item_id", "kind", "is_set", "ts", *ARRIVAL))
-    return marks.groupBy("user_id", "item_id", "kind").applyInPandasWithState(
-        _apply_marks, MARK_OUT, MARK_STATE, "append", GroupStateTimeout.NoTimeout)
+    return (actions.filter(F.col("user_id").isNotNull()).withColumn("kind", kind).withColumn("is_set", is_set)
+            .filter(F.col("kind").isNotNull()))
 
 
-def marks_stream(actions: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> None:
-    """Write the mark changes of an action stream to the Parquet sink ``out_dir``."""
-    run_until_idle(mark_changes(actions).writeStream.outputMode("append").format("parquet")
-                   .option("path", out_dir), checkpoint, trigger)
+def _compactions(spark: SparkSession, root: str) -> list[int]:
+    try:
+        return [r[0] for r in spark.read.parquet(root).select("upto").distinct().collect()]
+    except AnalysisException:
+        return []
 
 
-COUNTS = T.StructType([
-    T.StructField("item_id", T.LongType()), T.StructField("views", T.LongType()),
-    T.StructField("likes", T.LongType()), T.StructField("collects", T.LongType()),
-])
+def read_mark_state(spark: SparkSession, out_dir: str, before_batch: int | None = None) -> DataFrame:
+    """Per (reader, article, kind): the latest applied (ts, event_id, is_set).
 
+    The state of a key is the maximum of (ts, event_id, is_set) over all its
+    events: an event is applied only when it is later than every event seen
+    before it, so an ignored event never raises the maximum.  That makes the
+    state a mergeable aggregate: each batch writes its own maxima, and every
+    so often a compaction folds them into a new folder.
+    """
+    deltas = read_batches(spark, f"{out_dir}/state", MARK_STATE)
+    marks = _compactions(spark, f"{out_dir}/state_compacted")
+    if before_batch is not None:
+        marks = [m for m in marks if m < before_batch]
+        deltas = deltas.filter(F.col("batch_id") < before_batch)
+    parts = deltas.drop("batch_id")
+    if marks:
+        upto = max(marks)
+        parts = spark.read.schema(MARK_STATE).parquet(f"{out_dir}/state_compacted/upto={upto}").unionByName(
+            deltas.filter(F.col("batch_id") > upto).drop("batch_id"))
+    return parts.groupBy(*MARK_KEY).agg(F.max("last").alias("last"))
+
+
+def mark_changes_in_batch(events: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(changes, new state maxima) of one batch of mark events given the prior state.
+
+    In arrival order per key, an event is applied when its (ts, event_id) is
+    above both the prior state and every earlier event of the batch; an
+    applied event is a change when its ``is_set`` differs from the previous
+    applied one (or from the prior state).  Window functions over the batch,
+    no per-key Python.
+    """
+    at = F.struct("ts", "event_id")
+    prior = state.select(*MARK_KEY, F.struct(F.col("last.ts").alias("ts"), F.col("last.event_id").alias("event_id"))
+                         .alias("_prior_at"), F.col("last.is_set").alias("_prior_set"))
+    x = events.join(prior, MARK_KEY, "left")
+    arrival = Window.partitionBy(*MARK_KEY).orderBy(*ARRIVAL)
+    x = x.withColumn("_earlier", F.max(at).over(arrival.rowsBetween(Window.unboundedPreceding, -1)))
+    bound = F.greatest(F.col("_prior_at"), F.col("_earlier"))
+    applied = x.filter(bound.isNull() | (at > bound))
+    before = F.coalesce(F.lag("is_set").over(arrival), F.col("_prior_set"), F.lit(False))
+    changes = (applied.withColumn("_before", before).filter(F.col("is_set") != F.col("_before"))
+               .select("event_id", "user_id", "item_id", "kind",
+                       F.when(F.col("is_set"), 1).otherwise(-1).cast("int").alias("delta"), "ts"))
+    maxima = events.groupBy(*MARK_KEY).agg(F.max(F.struct("ts", "event_id", "is_set")).alias("last"))
+    return changes, maxima
+
+
+def _mark_step(spark: SparkSession, events: DataFrame, out_dir: str, batch_id: int,
+               compact_every: int) -> DataFrame:
+    """Apply one batch: write its changes and state maxima; returns the changes as written."""
+    keys = events.select(*MARK_KEY).distinct()
+    state = read_mark_state(spark, out_dir, before_batch=batch_id).join(keys, MARK_KEY, "left_semi")
+    changes, maxima = mark_changes_in_batch(events, state)
+    write_batch(changes, f"{out_dir}/marks", batch_id)
+    write_batch(maxima, f"{out_dir}/state", batch_id)
+    if (batch_id + 1) % compact_every == 0:
+        (read_mark_state(spark, out_dir, before_batch=batch_id + 1).write.mode("overwrite")
+         .parquet(f"{out_dir}/state_compacted/upto={batch_id}"))
+    return spark.read.schema(MARK_OUT).parquet(f"{out_dir}/marks/batch_id={batch_id}")
+
+
+def marks_stream(actions: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None,
+                 compact_every: int = 50) -> None:
+    """Write +1 / -1 per effective like or collect change of an action stream to ``out_dir/marks``.
+
+    Each micro-batch reads the state of only the keys it touches, and replays
+    of a batch read the state as it was before that batch, so a retried batch
+    writes the same changes again.
+    """
+    spark = actions.sparkSession
+    events = mark_events(actions).select("event_id", *MARK_KEY, "is_set", "ts", *ARRIVAL)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        _mark_step(spark, batch, out_dir, batch_id, compact_every)
+
+    run_until_idle(events.writeStream.foreachBatch(step), checkpoint, trigger)
 
-def counters_stream(actions: DataFrame, marks: DataFrame, out_dir: str, checkpoint: str,
-                    trigger: dict | None = None) -> None:
-    """Running views, likes and collects per article.
 
-    Views come from distinct view events (anonymous included); likes and
-    collects are sums of the mark changes, read as a second stream, so the
-    counting aggregate stays apart from the mark state.  An article with mark
-    events but no change still gets a row.  The aggregate runs in update mode
-    and each batch writes the rows it changed.
+def read_marks(spark: SparkSession, out_dir: str) -> DataFrame:
+    return read_batches(spark, f"{out_dir}/marks", MARK_OUT).drop("batch_id")
+
+
+def counters_stream(actions: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None,
+                    compact_every: int = 50) -> None:
+    """Running views, likes and collects per article from an action stream.
+
+    Copies of an event are dropped with keyed state on event_id.  Each batch
+    runs the mark step (its own state and changes under ``out_dir``) and then
+    writes, to a separate counts table, per-article increments: view events
+    (anonymous included), the batch's like and collect changes, and zero rows
+    for articles with mark events, so every article with activity has a row.
+    Increments add up, so the current counters are a sum over the table.
     """
+    spark = actions.sparkSession
     events = actions.dropDuplicates(["event_id"])
-    mark_codes = [code for pair in MARK_CODES.values() for code in pair]
-    zero = F.lit(0).cast("bigint")
-    seen = events.filter((F.col("action") == "view")
-                         | (F.col("action").isin(*mark_codes) & F.col("user_id").isNotNull())).select(
-        "item_id", F.when(F.col("action") == "view", 1).otherwise(0).cast("bigint").alias("views"),
-        zero.alias("likes"), zero.alias("collects"))
-    changes = marks.select(
-        "item_id", zero.alias("views"),
-        F.when(F.col("kind") == "like", F.col("delta")).otherwise(0).cast("bigint").alias("likes"),
-        F.when(F.col("kind") == "collect", F.col("delta")).otherwise(0).cast("bigint").alias("collects"))
-    totals = seen.unionByName(changes).groupBy("item_id").agg(
-        *[F.sum(c).alias(c) for c in ("views", "likes", "collects")])
-    run_until_idle(totals.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: write_batch(batch, f"{out_dir}/counts", batch_id)), checkpoint, trigger)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            marks = mark_events(batch).select("event_id", *MARK_KEY, "is_set", "ts", *ARRIVAL)
+            changes = _mark_step(spark, marks, out_dir, batch_id, compact_every)
+            zero = F.lit(0).cast("bigint")
+            views = batch.filter(F.col("action") == "view").select(
+                "item_id", F.lit(1).cast("bigint").alias("views"), zero.alias("likes"), zero.alias("collects"))
+            touched = marks.select("item_id", zero.alias("views"), zero.alias("likes"), zero.alias("collects"))
+            deltas = changes.select(
+                "item_id", zero.alias("views"),
+                F.when(F.col("kind") == "like", F.col("delta")).otherwise(0).cast("bigint").alias("likes"),
+                F.when(F.col("kind") == "collect", F.col("delta")).otherwise(0).cast("bigint").alias("collects"))
+            counts = views.unionByName(touched).unionByName(deltas).groupBy("item_id").agg(
+                *[F.sum(c).alias(c) for c in ("views", "likes", "collects")])
+            write_batch(counts, f"{out_dir}/counts", batch_id)
+        finally:
+            batch.unpersist()
+
+    run_until_idle(events.writeStream.foreachBatch(step), checkpoint, trigger)
 
 
 def read_counters(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current counters: each article's row from the last batch that updated it."""
-    return latest_by_key(read_batches(spark, f"{out_dir}/counts", COUNTS), ["item_id"])
+    """Current counters: the sum of every batch's increments per article."""
+    return (read_batches(spark, f"{out_dir}/counts", COUNTS).groupBy("item_id")
+            .agg(*[F.sum(c).alias(c) for c in ("views", "likes", "collects")]))
