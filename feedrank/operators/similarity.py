@@ -31,23 +31,60 @@ def _mirror(half: DataFrame) -> DataFrame:
         "e.item_id", "e.rec_id", "score")
 
 
-def sparse_cosine_join(postings: DataFrame, min_score: float = 0.4, top_k: int | None = None) -> DataFrame:
+def unit_postings(postings: DataFrame) -> DataFrame:
+    """(item_id, term, u): weights divided by their item's norm; zero weights and zero vectors drop out."""
+    w = postings.filter(F.col("weight") != 0)
+    norm = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy("item_id")))
+    return w.withColumn("u", F.col("weight") / norm).select("item_id", "term", "u")
+
+
+def indexed_terms(unit: DataFrame, min_score: float) -> DataFrame:
+    """The terms of each vector that a pair with cosine >= ``min_score`` may first share.
+
+    Terms are ordered globally, rarest first (then by term).  If the first
+    term two vectors share comes after the point where a vector's remaining
+    squared norm falls below ``min_score``^2, their cosine is below the
+    threshold (Cauchy-Schwarz on the remaining terms).  So only terms at
+    which the remaining squared norm is still >= ``min_score``^2 are indexed,
+    on both sides; frequent terms, which make the longest lists, mostly fall
+    outside.  The bound is loosened by 1e-9 for rounding.
+    """
+    df = unit.groupBy("term").agg(F.count(F.lit(1)).alias("_df"))
+    tail = Window.partitionBy("item_id").orderBy(F.col("_df").desc(), F.col("term").desc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    bound = max(min_score - 1e-9, 0.0) ** 2
+    return (unit.join(df, "term").withColumn("_rest", F.sum(F.col("u") * F.col("u")).over(tail))
+            .filter(F.col("_rest") >= bound).select("item_id", "term"))
+
+
+def sparse_cosine_join(postings: DataFrame, min_score: float = 0.4, top_k: int | None = None,
+                       prefix_filter: bool = True) -> DataFrame:
     """Neighbours (item_id, rank, rec_id, score) by cosine of sparse (item_id, term, weight) vectors.
 
-    Weights are normalised once per item (zero vectors drop out, as do zero
-    weights, which add nothing), then the postings are self-joined on the term
-    for ``item_id < rec_id`` only and the products summed per pair with
-    map-side partial aggregation; the half is mirrored.  The unit postings
-    are written once for both sides of the join.  Cost is the sum of
-    squared posting-list lengths.
+    Weights are normalised once per item and written once, since every later
+    step reads them.  With ``prefix_filter`` (exact, see
+    :func:`indexed_terms`), candidate pairs come from a self-join of the
+    indexed terms only, and their dot products from joining the candidates
+    with both full vectors.  Without it, all postings are self-joined on the
+    term, which costs the sum of squared posting-list lengths.  Either way
+    only ``item_id < rec_id`` is computed and then mirrored, and partial
+    aggregation sums the products before the shuffle.
     """
-    w = postings.filter(F.col("weight") != 0)
-    norm = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy("item_id")))
-    unit = materialize(w.withColumn("u", F.col("weight") / norm).select("item_id", "term", "u"), "unit_postings")
-    a, b = unit.alias("a"), unit.alias("b")
-    half = (a.join(b, (F.col("a.term") == F.col("b.term")) & (F.col("a.item_id") < F.col("b.item_id")))
-            .groupBy(F.col("a.item_id").alias("i"), F.col("b.item_id").alias("j"))
-            .agg(F.sum(F.col("a.u") * F.col("b.u")).alias("score")))
+    unit = materialize(unit_postings(postings), "unit_postings")
+    if prefix_filter:
+        idx = indexed_terms(unit, min_score)
+        a, b = idx.alias("a"), idx.alias("b")
+        pairs = (a.join(b, (F.col("a.term") == F.col("b.term")) & (F.col("a.item_id") < F.col("b.item_id")))
+                 .select(F.col("a.item_id").alias("i"), F.col("b.item_id").alias("j")).distinct())
+        left = unit.select(F.col("item_id").alias("i"), "term", F.col("u").alias("ui"))
+        right = unit.select(F.col("item_id").alias("j"), "term", F.col("u").alias("uj"))
+        half = (pairs.join(left, "i").join(right, ["j", "term"])
+                .groupBy("i", "j").agg(F.sum(F.col("ui") * F.col("uj")).alias("score")))
+    else:
+        a, b = unit.alias("a"), unit.alias("b")
+        half = (a.join(b, (F.col("a.term") == F.col("b.term")) & (F.col("a.item_id") < F.col("b.item_id")))
+                .groupBy(F.col("a.item_id").alias("i"), F.col("b.item_id").alias("j"))
+                .agg(F.sum(F.col("a.u") * F.col("b.u")).alias("score")))
     return _rank_edges(_mirror(half), min_score, top_k)
 
 

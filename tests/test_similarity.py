@@ -60,9 +60,11 @@ def test_dense_matches_brute_force(spark, block_size):
     ranked_ok(rows)
 
 
-def test_sparse_matches_brute_force(spark):
+@pytest.mark.parametrize("prefix_filter", [True, False])
+def test_sparse_matches_brute_force(spark, prefix_filter):
     rnd = random.Random(7)
-    postings = [(i, f"t{rnd.randrange(12)}", rnd.random()) for i in range(40) for _ in range(3)]
+    # a skewed vocabulary: a few terms in most vectors, a long tail of rare ones
+    postings = [(i, f"t{min(int(rnd.expovariate(0.3)), 30)}", rnd.random()) for i in range(60) for _ in range(4)]
     postings += [(100, "t1", 0.0)]  # a zero vector never appears
     df = spark.createDataFrame(postings, "item_id long, term string, weight double")
     vecs = {}
@@ -71,7 +73,8 @@ def test_sparse_matches_brute_force(spark):
         vecs[i][t] += w
     terms = sorted({t for _, t, _ in postings})
     dense = {i: [v.get(t, 0.0) for t in terms] for i, v in vecs.items()}
-    rows = sparse_cosine_join(df.groupBy("item_id", "term").agg(F.sum("weight").alias("weight"))).collect()
+    summed = df.groupBy("item_id", "term").agg(F.sum("weight").alias("weight"))
+    rows = sparse_cosine_join(summed, prefix_filter=prefix_filter).collect()
     assert {(r["item_id"], r["rec_id"]): r["score"] for r in rows} == pytest.approx(brute_dense(dense, 0.4))
     ranked_ok(rows)
 
