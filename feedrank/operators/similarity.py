@@ -105,7 +105,15 @@ _EDGE_SCHEMA = T.StructType([
 ])
 
 
-def _block_pair_edges(floor: float):
+def _kth_largest(values: np.ndarray, k: int, axis: int) -> np.ndarray:
+    """The k-th largest value along an axis, or -inf where there are fewer than k values."""
+    size = values.shape[axis]
+    if size < k:
+        return np.full(values.shape[1 - axis], -np.inf)
+    return -np.partition(-values, k - 1, axis=axis).take(k - 1, axis=axis)
+
+
+def _block_pair_edges(floor: float, top_k: int | None = None):
     def compute(pdf: pd.DataFrame) -> pd.DataFrame:
         lo_block = pdf["lo"].iloc[0]
         hi_block = pdf["hi"].iloc[0]
@@ -121,6 +129,16 @@ def _block_pair_edges(floor: float):
         ia = left["item_id"].to_numpy()
         ib = right["item_id"].to_numpy()
         keep = sims > floor
+        if lo_block == hi_block:
+            np.fill_diagonal(keep, False)
+        if top_k is not None:
+            # An edge can only be in the final top k of one of its ends if it is in
+            # that end's top k within this block; the margin keeps rounding ties.
+            masked = np.where(keep, sims, -np.inf)
+            row_cut = _kth_largest(masked, top_k, axis=1)
+            col_cut = _kth_largest(masked, top_k, axis=0)
+            margin = 10.0 ** -SCORE_PLACES
+            keep &= (sims >= row_cut[:, None] - margin) | (sims >= col_cut[None, :] - margin)
         if lo_block == hi_block:
             keep &= ia[:, None] < ib[None, :]
         r, c = np.nonzero(keep)
@@ -138,7 +156,11 @@ def dense_cosine_join(vectors: DataFrame, features: str = "features", min_score:
     is one group whose cosines are a single matrix product in Arrow batches.
     Groups hold at most two blocks, whatever the data, and only pairs above
     the threshold leave the task.  The threshold is applied again in Spark
-    after rounding, so ranking and cut-off are exact.
+    after rounding, so ranking and cut-off are exact.  With ``top_k`` each
+    block pair emits only edges in the top k of one of their ends within
+    the block (exact, since an item's overall top k is drawn from its
+    per-block top k), so the shuffle no longer grows with the square of the
+    catalogue.
     """
     v = valid_vectors(vectors, features)
     n = v.count()
@@ -149,5 +171,5 @@ def dense_cosine_join(vectors: DataFrame, features: str = "features", min_score:
         "item_id", "features", "dim", "block",
         F.least("block", "other").alias("lo"), F.greatest("block", "other").alias("hi"))
     floor = min_score - 10.0 ** -SCORE_PLACES
-    half = copies.groupBy("dim", "lo", "hi").applyInPandas(_block_pair_edges(floor), _EDGE_SCHEMA)
+    half = copies.groupBy("dim", "lo", "hi").applyInPandas(_block_pair_edges(floor, top_k), _EDGE_SCHEMA)
     return _rank_edges(_mirror(half), min_score, top_k)

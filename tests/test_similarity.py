@@ -120,3 +120,14 @@ def test_global_rank_is_exact_and_partition_free(spark, parts):
     assert got == want
     flat = {r["id"]: r["rank"] for r in global_rank(df, [F.col("id").asc()]).collect()}
     assert flat == {i: i + 1 for i in range(500)}
+
+
+@pytest.mark.parametrize("block_size", [4, 1000])
+def test_dense_top_k_is_exact(spark, block_size):
+    rnd = random.Random(9)
+    vectors = {i: [rnd.gauss(0, 1) for _ in range(3)] for i in range(50)}
+    vectors[50] = list(vectors[3])  # an exact duplicate makes ties
+    df = spark.createDataFrame(list(vectors.items()), "item_id long, features array<double>")
+    full = dense_cosine_join(df, block_size=block_size).filter("rank <= 3").collect()
+    capped = dense_cosine_join(df, block_size=block_size, top_k=3).collect()
+    assert sorted(full) == sorted(capped)
