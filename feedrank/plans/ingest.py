@@ -84,7 +84,7 @@ def search_titles(spark: SparkSession, tables_dir: str, pattern: str = DEFAULT_T
     return S.search_titles(table(spark, tables_dir, "articles"), pattern)
 
 
-# Reference SQL (DuckDB dialect) for tests.
+# Expected-result SQL (DuckDB dialect) for tests.
 
 _TRIM = "regexp_replace({x}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
 

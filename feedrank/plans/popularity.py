@@ -48,7 +48,7 @@ def action_boards_served(spark: SparkSession, tables_dir: str) -> DataFrame:
         "board", "rank", "item_id", "views", "likes", "collects", "title", "category")
 
 
-# Reference SQL (DuckDB dialect) for tests.
+# Expected-result SQL (DuckDB dialect) for tests.
 
 HOT_SCORES_SQL = """
 SELECT item_id, coalesce(views, 0) AS views, coalesce(likes, 0) AS likes, coalesce(collects, 0) AS collects,

@@ -65,7 +65,7 @@ def itemcf_recs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.itemcf_neighbours(combined(spark, tables_dir))
 
 
-# Reference SQL (DuckDB dialect) for tests.
+# Expected-result SQL (DuckDB dialect) for tests.
 
 def _upsert_sql(rows: str) -> str:
     return f"""

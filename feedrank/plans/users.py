@@ -31,7 +31,7 @@ def update_preferences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return U.update_preferences(table(spark, tables_dir, "readers"), table(spark, tables_dir, "preference_changes"))
 
 
-# Reference SQL (DuckDB dialect) for tests.
+# Expected-result SQL (DuckDB dialect) for tests.
 
 LOOKUP_USERS_SQL = """
 SELECT * FROM readers WHERE username IN (SELECT username FROM signups WHERE username IS NOT NULL)

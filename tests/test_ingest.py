@@ -13,6 +13,7 @@ def lines(spark, texts, name="f.csv"):
 
 
 def test_article_lines(spark):
+    # Made-up feed lines for the test, including deliberately malformed ones.
     df = lines(spark, [
         "id,category,timeline,origin,keywords,title,content",
         "1, tech ,2022/4/5 9:03,wire,a|b|,Title,Body",
@@ -42,6 +43,7 @@ def test_later_line_wins(spark):
 
 
 def test_rating_lines(spark):
+    # Made-up rating lines for the test, including deliberately malformed ones.
     df = lines(spark, ["userId,newsId,score,timestamp", " 1 , 2 , 4.5 , 1700000000 ", "1,2,4.5,1700000000000",
                        "1,2,NaN,1700000000", "1,2,4.5", "", "-3,2,1,1700000000"])
     ok = [(r["user_id"], r["item_id"], r["score"]) for r in FD.accepted_ratings(FD.parse_rating_lines(df)).collect()]
@@ -49,6 +51,7 @@ def test_rating_lines(spark):
 
 
 def test_catalog_lines(spark):
+    # Made-up catalogue lines for the test.
     df = lines(spark, ["1^Name^1,2^SKU^^a|b|^t1||t2", "2^Short^3", "x^Bad^1^S^u^c^t", "3^N^1^S^http://u^^"])
     rows = {r["item_id"]: r for r in FD.accepted_catalog(FD.parse_catalog_lines(df)).collect()}
     assert set(rows) == {1, 3}
@@ -63,6 +66,7 @@ def test_java_string_hash(spark):
 
 
 def test_registration(spark):
+    # Made-up accounts and sign-up names for the test.
     readers = spark.createDataFrame([(92668751, "admin", 30, False, dt.datetime(2020, 1, 1), ["x"])],
                                     "user_id long, username string, age int, first boolean, ts timestamp, "
                                     "pref_genres array<string>")
