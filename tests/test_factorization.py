@@ -38,10 +38,14 @@ def test_split_depends_only_on_key_and_seed(spark, planted):
     assert s1 == s2 and s1 != s3
 
 
-def test_fit_predictions_and_lists(spark, planted):
-    fit = M.train_als(planted, rank=2, iterations=15, reg=0.01)
+@pytest.mark.parametrize("dense_codes", [True, False])
+def test_fit_predictions_and_lists(spark, planted, dense_codes):
+    # Ids beyond 32 bits need dense codes; shifted into range, the ids serve as codes themselves.
+    data = planted if dense_codes else planted.withColumn("item_id", F.col("item_id") - 10**12)
+    fit = M.train_als(data, rank=2, iterations=15, reg=0.01)
+    assert (fit.mapping is None) == (not dense_codes)
     factors = {(r["kind"], r["id"]): np.array(r["features"]) for r in fit.factors().collect()}
-    pred = fit.predict(planted).collect()
+    pred = fit.predict(data).collect()
     for r in pred[:50]:
         assert r["prediction"] == pytest.approx(float(factors[("user", r["user_id"])] @ factors[("item", r["item_id"])]),
                                                 rel=1e-4, abs=1e-4)
@@ -49,9 +53,9 @@ def test_fit_predictions_and_lists(spark, planted):
     scores = np.array([r["score"] for r in pred])
     assert np.sqrt(np.mean(errors ** 2)) < np.sqrt(np.mean((scores - scores.mean()) ** 2))
 
-    seen = {(r["user_id"], r["item_id"]) for r in planted.collect()}
+    seen = {(r["user_id"], r["item_id"]) for r in data.collect()}
     items = {i for _, i in seen}
-    unseen = M.unseen_recs(fit, planted, k=5, headroom=3).collect()
+    unseen = M.unseen_recs(fit, data, k=5, headroom=3).collect()
     by_user = {}
     for r in unseen:
         assert (r["user_id"], r["rec_id"]) not in seen and r["score"] > 0
@@ -84,6 +88,9 @@ def test_holdout_errors_and_tuning(spark, planted):
     fit = M.train_als(split.filter("part = 'train'"), mapping=M.encode_ids(split), rank=2, reg=0.05)
     row = M.holdout_errors(split, fit).first()
     assert row["n"] > 0 and row["rmse"] >= 0
+    fit = M.train_als(split.filter("part = 'train'"), mapping=M.id_mapping(split), rank=2, reg=0.05)
+    row = M.holdout_errors(split, fit).first()
+    assert row["n"] > 0 and row["rmse"] >= 0
     grid = M.tune_als(split, ranks=(2, 4), regs=(0.1, 0.01), iterations=5).collect()
     assert len(grid) == 4 and sum(r["is_best"] for r in grid) == 1 and len({r["n"] for r in grid}) == 1
     best = min(grid, key=lambda r: (r["rmse"], r["rank"], -r["reg"]))
