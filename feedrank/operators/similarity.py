@@ -105,15 +105,16 @@ _EDGE_SCHEMA = T.StructType([
 ])
 
 
-def _kth_largest(values: np.ndarray, k: int, axis: int) -> np.ndarray:
-    """The k-th largest value along an axis, or -inf where there are fewer than k values."""
-    size = values.shape[axis]
-    if size < k:
-        return np.full(values.shape[1 - axis], -np.inf)
-    return -np.partition(-values, k - 1, axis=axis).take(k - 1, axis=axis)
+def _block_pair_edges(floor: float, top_k: int | None = None):
+    """The per-group function; self-contained, so executors need only NumPy and pandas."""
+    margin = 10.0 ** -SCORE_PLACES
 
+    def kth_largest(values: np.ndarray, k: int, axis: int) -> np.ndarray:
+        # The k-th largest value along an axis, or -inf where there are fewer than k values.
+        if values.shape[axis] < k:
+            return np.full(values.shape[1 - axis], -np.inf)
+        return -np.partition(-values, k - 1, axis=axis).take(k - 1, axis=axis)
 
-def _block_pair_edges(floor: float, top_k: int | None = None):
     def compute(pdf: pd.DataFrame) -> pd.DataFrame:
         lo_block = pdf["lo"].iloc[0]
         hi_block = pdf["hi"].iloc[0]
@@ -135,9 +136,8 @@ def _block_pair_edges(floor: float, top_k: int | None = None):
             # An edge can only be in the final top k of one of its ends if it is in
             # that end's top k within this block; the margin keeps rounding ties.
             masked = np.where(keep, sims, -np.inf)
-            row_cut = _kth_largest(masked, top_k, axis=1)
-            col_cut = _kth_largest(masked, top_k, axis=0)
-            margin = 10.0 ** -SCORE_PLACES
+            row_cut = kth_largest(masked, top_k, axis=1)
+            col_cut = kth_largest(masked, top_k, axis=0)
             keep &= (sims >= row_cut[:, None] - margin) | (sims >= col_cut[None, :] - margin)
         if lo_block == hi_block:
             keep &= ia[:, None] < ib[None, :]

@@ -159,3 +159,21 @@ def test_candidates_exact_for_heavy_readers(spark):
         seen_u = {j for uu, j in seen_rows if uu == u}
         want = [j for s, j in edges if j not in seen_u][:5]
         assert [r["rec_id"] for r in sorted((r for r in got if r["user_id"] == u), key=lambda r: r["rank"])] == want
+
+
+def test_home_feed_sections(spark):
+    from feedrank.operators import serving as S
+    users = spark.createDataFrame([(1,), (2,), (2,)], "user_id long")
+    recs = spark.createDataFrame([(1, r, 100 + r, 1.0) for r in range(1, 8)], "user_id long, rank int, rec_id long, score double")
+    counters = spark.createDataFrame([(i, i, 20 - i, i % 3, at(i)) for i in range(1, 15)],
+                                     "item_id long, views long, likes long, collects long, ts timestamp")
+    articles = spark.createDataFrame([(i, f"t{i}") for i in range(1, 10)], "item_id long, title string")
+    feed = S.home_feed(users, recs, recs, P.popularity_boards(counters), articles).collect()
+    by = {}
+    for r in feed:
+        by.setdefault((r["user_id"], r["section"]), []).append(r)
+    assert {k: len(v) for k, v in by.items()} == {
+        (1, "realtime"): 5, (1, "offline"): 5, (1, "hot"): 10, (1, "liked"): 10, (1, "viewed"): 10,
+        (1, "collected"): 10, (2, "hot"): 10, (2, "liked"): 10, (2, "viewed"): 10, (2, "collected"): 10}
+    for r in feed:
+        assert r["title"] == (f"t{r['item_id']}" if r["item_id"] < 10 else None)
