@@ -29,9 +29,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole by one task (``wholetext``), which is what gives
     reliable line numbers; feed files are small, many files spread the work.
     """
-    files = spark.read.option("wholetext", "true").text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.input_file_name().alias("file_name"), "value")
-    return files.select("file_name", F.posexplode(F.split("value", "\n")).alias("pos", "line")).select(
+    # A final newline ends the last line; it does not start another one.
+    text = F.regexp_replace("value", "\n$", "")
+    return files.select("file_name", F.posexplode(F.split(text, "\n")).alias("pos", "line")).select(
         "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
 
 
@@ -167,3 +169,21 @@ def accepted_catalog(parsed: DataFrame) -> DataFrame:
 def accepted_ratings(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("reason").isNull()).select("user_id", "item_id", "score", "ts")
 
+
+
+def read_articles(spark: SparkSession, path: str, truncate_content: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Article text files at ``path`` into (articles, rejected lines)."""
+    parsed = parse_article_lines(read_lines(spark, path), truncate_content)
+    return accepted_articles(parsed), rejected_lines(parsed)
+
+
+def read_ratings(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Rating text files at ``path`` into (ratings, rejected lines)."""
+    parsed = parse_rating_lines(read_lines(spark, path))
+    return accepted_ratings(parsed), parsed.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "reason")
+
+
+def read_catalog(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Caret-separated catalogue files at ``path`` into (catalogue, rejected lines)."""
+    parsed = parse_catalog_lines(read_lines(spark, path))
+    return accepted_catalog(parsed), rejected_lines(parsed)

@@ -80,3 +80,14 @@ def test_registration(spark):
     added = {r["username"]: r for r in out if r["username"] != "admin"}
     assert set(added) == {"Aa", "new"} and added["Aa"]["user_id"] == 2112 and added["Aa"]["age"] == 18
     assert added["Aa"]["first"] is True and added["Aa"]["pref_genres"] == []
+
+
+def test_reading_text_files(spark, scratch_dir):
+    # Made-up article file for the test.
+    import os
+    os.makedirs(f"{scratch_dir}/articles")
+    with open(f"{scratch_dir}/articles/a.csv", "w") as f:
+        f.write("id,category,timeline,origin,keywords,title,content\n1,tech,2022/4/5 9:03,o,k1|k2,T,body, more\nbad\n")
+    articles, rejects = FD.read_articles(spark, f"{scratch_dir}/articles")
+    assert [(r["item_id"], r["content"]) for r in articles.collect()] == [(1, "body, more")]
+    assert sorted((r["line_no"], r["reason"]) for r in rejects.collect()) == [(1, "header"), (3, "fields")]
