@@ -177,3 +177,14 @@ def test_home_feed_sections(spark):
         (1, "collected"): 10, (2, "hot"): 10, (2, "liked"): 10, (2, "viewed"): 10, (2, "collected"): 10}
     for r in feed:
         assert r["title"] == (f"t{r['item_id']}" if r["item_id"] < 10 else None)
+
+
+def test_heavy_readers_are_split_without_changing_results(spark):
+    import random
+    rnd = random.Random(4)
+    rows = [(1, i, 1.0) for i in range(40)] + [(u, rnd.randrange(40), 1.0) for u in range(2, 30) for _ in range(4)]
+    df = spark.createDataFrame(rows, "user_id long, item_id long, score double")
+    plain = sorted(IC.cooccurrence(df).collect())
+    assert sorted(IC.cooccurrence(df, max_degree=3).collect()) == plain
+    assert sorted(IC.co_rated_pairs(df, max_degree=3).collect()) == sorted(IC.co_rated_pairs(df).collect())
+    assert IC.co_rated_pairs(df, max_degree=3).filter("user_id = 1").count() == 40 * 39
