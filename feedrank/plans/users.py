@@ -44,3 +44,20 @@ SELECT r.user_id, r.username, r.age, coalesce(c.first, r.first) AS first, r.ts,
        CASE WHEN c.pref_genres IS NOT NULL THEN c.pref_genres ELSE r.pref_genres END AS pref_genres
 FROM readers r LEFT JOIN (SELECT * FROM c WHERE pos = 1) c USING (user_id)
 """
+
+# Java String.hashCode over UTF-16 units (supplementary characters as surrogate pairs), as a signed int.
+_JAVA_HASH_SQL = """
+CASE WHEN {h} >= 2147483648 THEN {h} - 4294967296 ELSE {h} END
+""".format(h="""list_reduce(list_prepend(0::BIGINT, flatten(list_transform(string_split(username, ''), lambda c:
+    CASE WHEN unicode(c) > 65535 THEN [55296 + (unicode(c) - 65536) // 1024, 56320 + (unicode(c) - 65536) % 1024]
+         ELSE [unicode(c)] END))), lambda h, u: (h * 31 + u) % 4294967296)""")
+
+ADD_USERS_SQL = f"""
+WITH r AS (SELECT *, {_JAVA_HASH_SQL} AS new_id FROM signups WHERE username IS NOT NULL AND username <> ''),
+c AS (SELECT * FROM r WHERE username NOT IN (SELECT username FROM readers)
+                        AND new_id NOT IN (SELECT user_id FROM readers)),
+a AS (SELECT *, row_number() OVER (PARTITION BY new_id ORDER BY ts, request_id) AS pos FROM c)
+SELECT user_id, username, age, first, ts, pref_genres FROM readers
+UNION ALL
+SELECT new_id, username, 18, true, ts, []::VARCHAR[] FROM a WHERE pos = 1
+"""
