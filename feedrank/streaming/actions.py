@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedrank.operators.engagement import MARK_CODES, action_score
-from feedrank.streaming.common import ARRIVAL, read_batches, run_until_idle, write_batch
+from feedrank.streaming.common import ARRIVAL, compactions, read_batches, run_until_idle, write_batch
 
 
 def rating_message(user_id: str = "user_id", item_id: str = "item_id", score: str = "score", ts: str = "ts"):
@@ -63,13 +62,6 @@ def mark_events(actions: DataFrame) -> DataFrame:
             .filter(F.col("kind").isNotNull()))
 
 
-def _compactions(spark: SparkSession, root: str) -> list[int]:
-    try:
-        return [r[0] for r in spark.read.parquet(root).select("upto").distinct().collect()]
-    except AnalysisException:
-        return []
-
-
 def read_mark_state(spark: SparkSession, out_dir: str, before_batch: int | None = None) -> DataFrame:
     """Per (reader, article, kind): the latest applied (ts, event_id, is_set).
 
@@ -80,7 +72,7 @@ def read_mark_state(spark: SparkSession, out_dir: str, before_batch: int | None
     so often a compaction folds them into a new folder.
     """
     deltas = read_batches(spark, f"{out_dir}/state", MARK_STATE)
-    marks = _compactions(spark, f"{out_dir}/state_compacted")
+    marks = compactions(spark, f"{out_dir}/state_compacted")
     if before_batch is not None:
         marks = [m for m in marks if m < before_batch]
         deltas = deltas.filter(F.col("batch_id") < before_batch)

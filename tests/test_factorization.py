@@ -1,6 +1,5 @@
 """ALS: codes, splits, predictions recomputed from factors, top-k lists and fit quality."""
 
-import random
 
 import numpy as np
 import pytest
