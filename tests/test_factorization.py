@@ -94,3 +94,12 @@ def test_holdout_errors_and_tuning(spark, planted):
     assert len(grid) == 4 and sum(r["is_best"] for r in grid) == 1 and len({r["n"] for r in grid}) == 1
     best = min(grid, key=lambda r: (r["rmse"], r["rank"], -r["reg"]))
     assert best["is_best"]
+
+
+def test_split_share_on_the_rating_tables(spark, data_root):
+    from feedrank.plans.factorization import split_ratings
+    split = split_ratings(spark, f"{data_root}/sf0.01")
+    row = split.agg(F.count(F.lit(1)).alias("n"), F.avg((F.col("part") == "test").cast("double")).alias("share")).first()
+    assert row["n"] >= 10_000 and abs(row["share"] - 0.2) <= 0.01
+    again = {(r["user_id"], r["item_id"]): r["part"] for r in split_ratings(spark, f"{data_root}/sf0.01").collect()}
+    assert again == {(r["user_id"], r["item_id"]): r["part"] for r in split.collect()}
