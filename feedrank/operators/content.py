@@ -63,7 +63,7 @@ def top_keywords(postings: DataFrame, k: int = 1) -> DataFrame:
 
 
 def content_neighbours(articles: DataFrame, num_features: int | None = NUM_FEATURES,
-                       min_score: float = 0.4, top_k: int | None = None) -> DataFrame:
+                       min_score: float = 0.4, top_k: int | None = None, ranked: bool = True) -> DataFrame:
     """Similar articles by cosine of keyword TF-IDF vectors (hashed, or exact with ``None``)."""
     postings = tfidf(articles, num_features).select("item_id", "term", "weight")
-    return sparse_cosine_join(postings, min_score=min_score, top_k=top_k)
+    return sparse_cosine_join(postings, min_score=min_score, top_k=top_k, ranked=ranked)

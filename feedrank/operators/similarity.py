@@ -16,10 +16,17 @@ from feedrank.session import materialize
 SCORE_PLACES = 6
 
 
-def _rank_edges(edges: DataFrame, min_score: float, top_k: int | None) -> DataFrame:
-    """Round, threshold on the rounded score, and rank per item, best first, ties by rec_id."""
+def _rank_edges(edges: DataFrame, min_score: float, top_k: int | None, ranked: bool = True) -> DataFrame:
+    """Round, threshold on the rounded score, and rank per item, best first, ties by rec_id.
+
+    With ``ranked=False`` (and no ``top_k``) the edges come back as
+    (item_id, rec_id, score) without the per-item sort, for callers that only
+    look edges up.
+    """
     scored = (edges.withColumn("score", F.round("score", SCORE_PLACES))
               .filter(F.col("score") > min_score))
+    if not ranked and top_k is None:
+        return scored.select("item_id", "rec_id", "score")
     return top_k_per_key(scored, ["item_id"], [F.col("score").desc(), F.col("rec_id").asc()], top_k).select("item_id", "rank", "rec_id", "score")
 
 
@@ -58,7 +65,7 @@ def indexed_terms(unit: DataFrame, min_score: float) -> DataFrame:
 
 
 def sparse_cosine_join(postings: DataFrame, min_score: float = 0.4, top_k: int | None = None,
-                       prefix_filter: bool = True) -> DataFrame:
+                       prefix_filter: bool = True, ranked: bool = True) -> DataFrame:
     """Neighbours (item_id, rank, rec_id, score) by cosine of sparse (item_id, term, weight) vectors.
 
     Weights are normalised once per item and written once, since every later
@@ -85,7 +92,7 @@ def sparse_cosine_join(postings: DataFrame, min_score: float = 0.4, top_k: int |
         half = (a.join(b, (F.col("a.term") == F.col("b.term")) & (F.col("a.item_id") < F.col("b.item_id")))
                 .groupBy(F.col("a.item_id").alias("i"), F.col("b.item_id").alias("j"))
                 .agg(F.sum(F.col("a.u") * F.col("b.u")).alias("score")))
-    return _rank_edges(_mirror(half), min_score, top_k)
+    return _rank_edges(_mirror(half), min_score, top_k, ranked)
 
 
 def valid_vectors(vectors: DataFrame, features: str = "features") -> DataFrame:
@@ -148,7 +155,7 @@ def _block_pair_edges(floor: float, top_k: int | None = None):
 
 
 def dense_cosine_join(vectors: DataFrame, features: str = "features", min_score: float = 0.4,
-                      top_k: int | None = None, block_size: int = 1024) -> DataFrame:
+                      top_k: int | None = None, block_size: int = 1024, ranked: bool = True) -> DataFrame:
     """Neighbours by cosine of dense vectors; vectors of different lengths are never compared.
 
     Vectors are hashed into blocks of about ``block_size``; each vector is
@@ -172,4 +179,4 @@ def dense_cosine_join(vectors: DataFrame, features: str = "features", min_score:
         F.least("block", "other").alias("lo"), F.greatest("block", "other").alias("hi"))
     floor = min_score - 10.0 ** -SCORE_PLACES
     half = copies.groupBy("dim", "lo", "hi").applyInPandas(_block_pair_edges(floor, top_k), _EDGE_SCHEMA)
-    return _rank_edges(_mirror(half), min_score, top_k)
+    return _rank_edges(_mirror(half), min_score, top_k, ranked)
