@@ -30,7 +30,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     reliable line numbers; feed files are small, many files spread the work.
     """
     files = spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("file_name"), "value")
+        F.col("_metadata.file_path").alias("file_name"), "value")
     # A final newline ends the last line; it does not start another one.
     text = F.regexp_replace("value", "\n$", "")
     return files.select("file_name", F.posexplode(F.split(text, "\n")).alias("pos", "line")).select(
