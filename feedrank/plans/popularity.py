@@ -90,3 +90,18 @@ ACTION_BOARDS_SERVED_SQL = f"""
 SELECT b.board, b.rank, b.item_id, b.views, b.likes, b.collects, a.title, a.category
 FROM ({POPULARITY_BOARDS_SQL}) b JOIN articles a USING (item_id) WHERE b.board <> 'hot'
 """
+
+
+def category_boards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten hottest stored articles of each category."""
+    return P.category_boards(table(spark, tables_dir, "article_stats"), table(spark, tables_dir, "articles"))
+
+
+CATEGORY_BOARDS_SQL = f"""
+WITH h AS ({HOT_SCORES_SQL}),
+c AS (SELECT DISTINCT item_id, c AS category FROM (SELECT item_id, unnest(string_split(category, ' ')) AS c FROM articles)
+      WHERE c <> ''),
+r AS (SELECT c.category, h.*, row_number() OVER (PARTITION BY c.category ORDER BY h.hot DESC, h.ts DESC, h.item_id) AS rank
+      FROM h JOIN c USING (item_id))
+SELECT category, CAST(rank AS INTEGER) AS rank, item_id, hot, views, likes, collects, ts FROM r WHERE rank <= 10
+"""
