@@ -188,3 +188,16 @@ def test_heavy_readers_are_split_without_changing_results(spark):
     assert sorted(IC.cooccurrence(df, max_degree=3).collect()) == plain
     assert sorted(IC.co_rated_pairs(df, max_degree=3).collect()) == sorted(IC.co_rated_pairs(df).collect())
     assert IC.co_rated_pairs(df, max_degree=3).filter("user_id = 1").count() == 40 * 39
+
+
+def test_page_recs_slices_after_the_offset(spark):
+    from feedrank.operators.ranking import flatten_recs, nest_recs, page_recs
+    recs = spark.createDataFrame([(1, r, 10 + r, 1.0 / r) for r in range(1, 9)] + [(2, 1, 5, 0.5)],
+                                 "item_id long, rank int, rec_id long, score double")
+    keys = spark.createDataFrame([(1,), (1,), (3,)], "item_id long")
+    got = sorted((r["item_id"], r["rank"]) for r in page_recs(recs, keys, offset=2, n=3).collect())
+    assert got == [(1, 3), (1, 4), (1, 5)]
+    nested = nest_recs(recs, keys=spark.createDataFrame([(1,), (2,), (4,)], "item_id long"))
+    lists = {r["item_id"]: [x["rank"] for x in r["recs"]] for r in nested.collect()}
+    assert lists == {1: list(range(1, 9)), 2: [1], 4: []}
+    assert sorted(flatten_recs(nested).collect()) == sorted(recs.collect())
