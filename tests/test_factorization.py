@@ -103,3 +103,10 @@ def test_split_share_on_the_rating_tables(spark, data_root):
     assert row["n"] >= 10_000 and abs(row["share"] - 0.2) <= 0.01
     again = {(r["user_id"], r["item_id"]): r["part"] for r in split_ratings(spark, f"{data_root}/sf0.01").collect()}
     assert again == {(r["user_id"], r["item_id"]): r["part"] for r in split.collect()}
+
+
+def test_prediction_errors(spark, planted):
+    fit = M.train_als(planted, rank=2, iterations=5)
+    rows = M.prediction_errors(fit, planted).collect()
+    assert len(rows) == planted.count()
+    assert all(abs(r["error"] - (r["score"] - r["prediction"])) < 1e-12 for r in rows)

@@ -201,3 +201,18 @@ def test_page_recs_slices_after_the_offset(spark):
     lists = {r["item_id"]: [x["rank"] for x in r["recs"]] for r in nested.collect()}
     assert lists == {1: list(range(1, 9)), 2: [1], 4: []}
     assert sorted(flatten_recs(nested).collect()) == sorted(recs.collect())
+
+
+def test_exclude_seen_and_lookup_by_id(spark):
+    from feedrank.operators import users as U
+    recs = spark.createDataFrame([(1, 1, 10, 0.9), (1, 2, 11, 0.8), (2, 1, 10, 0.7)],
+                                 "user_id long, rank int, rec_id long, score double")
+    seen = spark.createDataFrame([(1, 10), (1, 10), (3, 11)], "user_id long, item_id long")
+    assert sorted((r["user_id"], r["rec_id"]) for r in RT.exclude_seen(recs, seen).collect()) == [(1, 11), (2, 10)]
+    readers = spark.createDataFrame([(5, "a", 1, True, at(0), ["x"]), (5, "b", 2, False, at(1), []),
+                                     (6, "c", 3, True, at(2), None)],
+                                    "user_id long, username string, age int, first boolean, ts timestamp, "
+                                    "pref_genres array<string>")
+    keys = spark.createDataFrame([(5,), (None,), (9,)], "user_id long")
+    got = U.lookup_users(readers, keys, by="id")
+    assert got.columns == readers.columns and sorted(r["username"] for r in got.collect()) == ["a", "b"]
