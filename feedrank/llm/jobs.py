@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedrank.llm.language import fit_languages, predict_language
+from feedrank.llm.packing import pack_documents
 from feedrank.llm.repetition import judge_repetition
+from feedrank.llm.token_files import file_starts, read_token_files, write_token_files
 from feedrank.llm.toxicity import fit_toxicity, score_toxicity
+from feedrank.session import fresh_folder
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -19,6 +24,26 @@ def _fold(folds: int) -> F.Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
+def _vocabulary(name: str) -> str:
+    """Path of a vocabulary file in the folder that TOKENIZER_DIR names on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into sequences of at most 2048 tokens: one row for each piece of a document."""
+    pieces = pack_documents(_table(spark, tables_dir, "documents"), _vocabulary("byte_bpe_50k.json"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents as token-id files and read them back: place, size and checksum of each document."""
+    path = fresh_folder(spark, "token_files")
+    write_token_files(_table(spark, tables_dir, "documents"), path, _vocabulary("word_bpe_49k.json"))
+    docs = read_token_files(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    files = F.broadcast(file_starts(spark, path))  # one row for each file
+    return docs.join(files, "file").select("doc_id", (F.col("before") + F.col("start")).alias("start"), "n_tokens", "ids_crc32")
+
+
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document: doc_id, held_out, score, predicted (score at least 0.7), n_toxic_spans.
 
