@@ -8,12 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedrank.llm.language import fit_languages, predict_language
+from feedrank.llm.leaked_items import find_leaked_items
 from feedrank.llm.packing import pack_documents
 from feedrank.llm.repetition import judge_repetition
+from feedrank.llm.token_counts import count_tokens
 from feedrank.llm.token_files import file_starts, read_token_files, write_token_files
 from feedrank.llm.toxicity import fit_toxicity, score_toxicity
+from feedrank.llm.url_templates import judge_urls
 from feedrank.session import fresh_folder
 
+#: Rules of the URL filter: host and path start, and what happens to urls that fit.
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -29,6 +35,11 @@ def _vocabulary(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of words and unigram tokens of every document."""
+    return count_tokens(_table(spark, tables_dir, "documents"), _vocabulary("piece_bpe_32k.model"), keep=["doc_id"])
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into sequences of at most 2048 tokens: one row for each piece of a document."""
     pieces = pack_documents(_table(spark, tables_dir, "documents"), _vocabulary("byte_bpe_50k.json"))
@@ -74,3 +85,14 @@ def document_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = fit_languages(docs.where(_fold(4) != 2))
     return (predict_language(docs, model, keep=["doc_id"])
             .select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score"))
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Host, path, fitting rule and verdict (allow or block) of every crawled page."""
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "purity")
+
+
+def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, one row for each document and item."""
+    return find_leaked_items(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
