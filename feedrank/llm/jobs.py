@@ -11,6 +11,7 @@ from feedrank.llm.language import fit_languages, predict_language
 from feedrank.llm.leaked_items import find_leaked_items
 from feedrank.llm.packing import pack_documents
 from feedrank.llm.repetition import judge_repetition
+from feedrank.llm.similar_texts import similar_groups
 from feedrank.llm.token_counts import count_tokens
 from feedrank.llm.token_files import file_starts, read_token_files, write_token_files
 from feedrank.llm.toxicity import fit_toxicity, score_toxicity
@@ -96,3 +97,8 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold benchmark items, one row for each document and item."""
     return find_leaked_items(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of five-word shingles of every document and the group of near copies it belongs to."""
+    return similar_groups(_table(spark, tables_dir, "documents"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedrank.llm.graphs import sized
 from feedrank.session import materialize
 
 WINDOW = 8
@@ -14,8 +15,6 @@ LEAST_LITERALS = 4
 LEAST_SHARE, ENOUGH_WINDOWS = 0.5, 12
 #: Share of the item's numbers, names and units that must each have one counterpart in the document.
 LEAST_CONSISTENT = 0.7
-#: Tables of at most this many rows are broadcast; larger ones are joined by shuffling.
-MAX_BROADCAST_ROWS = 500_000
 #: Words that count as units of measurement.
 UNITS = ["mm", "cm", "m", "km", "mg", "g", "kg", "t", "ml", "l", "s", "min", "h", "kmh", "mph", "ft", "lb", "lbs", "oz",
          "inch", "inches", "feet", "miles", "meters", "metres", "kilometers", "kilometres", "grams", "kilograms", "liters",
@@ -45,11 +44,6 @@ def _windows(keys: Column) -> Column:
     return F.transform(places, lambda i: F.xxhash64(F.slice(keys, i, WINDOW)))
 
 
-def _sized(table: DataFrame) -> DataFrame:
-    """Broadcast a stored table if it has few rows."""
-    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
-
-
 def find_leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Find items of ``benchmark`` (item_id, text) in documents (doc_id, text).
 
@@ -74,14 +68,14 @@ def find_leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = (docs.select("doc_id", _words(F.col("text")).alias("words"))
              .withColumn("keys", _keys(F.col("words")))
              .select("doc_id", F.posexplode(_windows(F.col("keys"))).alias("at", "window"))
-             .join(_sized(items.select("item_id", "item_at", "window")), "window")
+             .join(sized(items.select("item_id", "item_at", "window")), "window")
              .groupBy("doc_id", "item_id")
              .agg(F.collect_set(F.struct("at", "item_at")).alias("places"), F.count_distinct("item_at").alias("n_windows")))
     enough = (F.col("n_windows") >= LEAST_SHARE * F.col("of_windows")) | (F.col("n_windows") >= ENOUGH_WINDOWS)
-    found = materialize(found.join(F.broadcast(sizes) if sizes.count() <= MAX_BROADCAST_ROWS else sizes, "item_id").where(enough),
+    found = materialize(found.join(sized(sizes), "item_id").where(enough),
                         "benchmark_matches")
 
-    texts = docs.join(_sized(found.select("doc_id").distinct()), "doc_id", "left_semi")
+    texts = docs.join(sized(found.select("doc_id").distinct()), "doc_id", "left_semi")
     texts = texts.select("doc_id", _words(F.col("text")).alias("doc_words"))
     words = items.groupBy("item_id").agg(F.first("words").alias("item_words"))
     pairs = F.flatten(F.transform("places", lambda p: F.transform(F.sequence(F.lit(1), F.lit(WINDOW)), lambda k: F.struct(
