@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from feedrank.llm.language import fit_languages, predict_language
 from feedrank.llm.leaked_items import find_leaked_items
 from feedrank.llm.packing import pack_documents
+from feedrank.llm.repeated_text import remove_repeated_text
 from feedrank.llm.repetition import judge_repetition
 from feedrank.llm.similar_texts import similar_groups
 from feedrank.llm.token_counts import count_tokens
@@ -102,3 +103,11 @@ def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of five-word shingles of every document and the group of near copies it belongs to."""
     return similar_groups(_table(spark, tables_dir, "documents"))
+
+
+def repeated_text_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur elsewhere: sizes and checksum."""
+    left = remove_repeated_text(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    n_bytes = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
+    return left.select("doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("kept")).alias("n_removed"),
+                       F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
