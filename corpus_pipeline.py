@@ -22,10 +22,21 @@ from feedrank.llm.similar_texts import similar_groups
 from feedrank.session import fresh_folder, materialize
 
 
+def _nested(docs: DataFrame) -> DataFrame:
+    """Put all columns but ``doc_id`` and ``text`` into ``others``, where no operator's columns can clash with them."""
+    others = [F.col(c) for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(*(others or [F.lit(None).alias("none")])).alias("others"))
+
+
+def _flat(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """Undo `_nested`."""
+    return docs.select(*(c if c in ("doc_id", "text") else F.col("others")[c].alias(c) for c in columns))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents in which no language is recognised: no letters, or no language with a fifth of the text."""
-    judged = predict_language(docs, fit_languages(docs))
-    return judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.2)).select(*docs.columns)
+    judged = predict_language(_nested(docs), fit_languages(docs))
+    return _flat(judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.2)), docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -36,13 +47,15 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut out 200-byte strings that occur elsewhere; documents of which nothing is left go."""
-    left = remove_repeated_text(docs)
+    left = remove_repeated_text(_nested(docs))
     # a cut inside a character leaves a broken byte, which becomes U+FFFD and goes as well
     text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
     cut = F.size("spans") > 0
     left = left.where(~cut | (F.trim(text) != "")).withColumn("text", F.when(cut, text).otherwise(F.col("text")))
+    left = _flat(left.withColumn("others", F.col("others").withField("cut", cut)), [*docs.columns, "cut"])
     if "n_chars" in docs.columns:
-        left = left.withColumn("n_chars", F.when(cut, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
+        size = F.when(F.col("cut"), F.length("text")).otherwise(F.col("n_chars"))
+        left = left.withColumn("n_chars", size.cast(docs.schema["n_chars"].dataType))
     return left.select(*docs.columns)
 
 
