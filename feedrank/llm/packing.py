@@ -18,7 +18,9 @@ from feedrank.llm.tokens import encoder
 #: Penalties, in tokens of padding, for a cut between the sentences of a document and for one inside a sentence.
 SENTENCE_CUT, HARD_CUT = 4, 48
 #: A sequence whose length is a power of two needs no padding; these fractions of the longest length are considered.
-FRACTIONS = (1, 2, 4)
+FRACTIONS = (1, 2)
+#: Of the sentences that end within so many tokens, the last may end a sequence.
+STEP = 48
 #: Tokens planned at once.
 PLAN_TOKENS = 1 << 19
 
@@ -83,6 +85,7 @@ def _places(stream: _Stream, ends_sentence: np.ndarray, longest: int) -> tuple[n
     """Where sequences may end: after documents and sentences, and inside sentences longer than a sequence."""
     doc_ends = np.cumsum(stream.sizes)
     sentences = np.flatnonzero(ends_sentence[np.minimum(stream.ids, len(ends_sentence) - 1)]) + 1
+    sentences = sentences[np.append(sentences[1:] // STEP != sentences[:-1] // STEP, True)[: len(sentences)]]
     places = np.union1d(doc_ends, sentences)
     gaps = np.diff(places, prepend=0)
     inside = [np.arange(places[k] - gaps[k] + longest, places[k], longest) for k in np.flatnonzero(gaps > longest)]
@@ -109,14 +112,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, longest: in
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = encoder(tokenizer, end_id)
-        vocabulary = coder.tokenizer.get_vocab()
-        ends_sentence = np.zeros(max(vocabulary.values()) + 2, bool)
-        ends_sentence[[i for t, i in vocabulary.items() if t.removesuffix("</w>")[-1:] in (".", "!", "?", "Ċ", "\n")]] = True
         sequence, waiting = TaskContext.get().partitionId() << 36, None
 
         def packed(stream: _Stream, last: bool) -> tuple[pa.RecordBatch, _Stream]:
             nonlocal sequence
-            cuts = np.array([0, *choose_cuts(*_places(stream, ends_sentence, longest), longest)])
+            cuts = np.array([0, *choose_cuts(*_places(stream, coder.ends_sentence, longest), longest)])
             cuts = cuts if last or len(cuts) < 3 else cuts[:-1]
             doc_starts = np.cumsum(stream.sizes) - stream.sizes
             a = np.union1d(doc_starts[doc_starts < cuts[-1]], cuts[:-1])

@@ -61,6 +61,10 @@ class Encoder:
                       and [n["type"] for n in (spec["normalizer"] or {}).get("normalizers", [])]
                       == ["NFC", "Replace", "Lowercase"])
         self.bytes = _byte_characters()
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_sentence = np.zeros(max(vocabulary.values()) + 2, bool)  # ids whose text ends like a sentence or line
+        self.ends_sentence[[i for t, i in vocabulary.items() if t.removesuffix("</w>")[-1:] in (".", "!", "?", "Ċ", "\n")]] = True
+        self.marks: dict[str, list[int]] = {}
         self._clear()
 
     def _clear(self) -> None:
@@ -72,10 +76,17 @@ class Encoder:
         text = piece if self.words else piece[1:] if piece[:1] == " " else " " + piece
         core = text.rstrip(".,;:!?")
         word = core.lstrip(" ")
-        if word.isalpha() and len(core) - len(word) < 2 and max(word) < "ƀ":
-            core = core.lower() if self.words else core
-            found = [t.id for x in (core, text[len(core):]) if x
-                     for t in self.tokenizer.model.tokenize(x.encode().decode("latin-1").translate(self.bytes))]
+        if word.isalpha() and len(core) - len(word) < 2 and (word.isascii() or max(word) < "ƀ"):
+            mark = text[len(core):]
+            known = self.codes.get(piece[: len(piece) - len(mark)]) if mark else None
+            if known is None:
+                found = self._merge(core.lower() if self.words else core)
+            else:
+                found = self.ids[self.ends[known]: self.ends[known + 1]].tolist()
+            if mark:
+                if mark not in self.marks:
+                    self.marks[mark] = self._merge(mark)
+                found += self.marks[mark]
         else:
             found = self.tokenizer.encode(text, add_special_tokens=False).ids
         self.ids.extend(found)
@@ -83,6 +94,10 @@ class Encoder:
         self.codes[piece] = code = len(self.ends) - 2
         return code
 
+    def _merge(self, word: str) -> list[int]:
+        """Ids of a word, or of a run of punctuation, that the vocabulary's pattern does not split."""
+        return [t.id for t in self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(self.bytes))]
+
     def _pieces(self, text: str) -> list[str]:
         if self.spaced:
             pieces = _BORDER.split(text) if _IRREGULAR.search(text) else text.split(" ")
