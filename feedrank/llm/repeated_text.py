@@ -20,7 +20,7 @@ from feedrank.llm.suffix_sort import repeated_strings
 from feedrank.llm.text_arrays import repeated, row_runs, text_bytes
 from feedrank.session import materialize
 
-#: Anchors gathered by a task before it hands them on, and the bytes of places that may be broadcast.
+#: Anchors gathered by a task before it hands them on, and the bytes of spans that may be broadcast.
 FLUSH, MAX_BROADCAST_BYTES = 1 << 19, 48 << 20
 
 #: What is kept of each anchor, as little-endian numbers.
@@ -133,9 +133,7 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
         _shared_anchors, "doc_id long, start long, count int, ahead int, key long, stretch long, copies int"), "shared_anchors")
     places = materialize(found.where("copies > 0").groupBy("doc_id").applyInArrow(_pack_places, "doc_id long, places binary"),
                          "stretches")
-    if (places.agg(F.sum(F.octet_length("places") + 64)).first()[0] or 0) <= MAX_BROADCAST_BYTES:
-        places = F.broadcast(places)
-    stretches = (docs.select(F.col("doc_id").cast("long"), "text").join(places, "doc_id").select("text", "places")
+    stretches = (docs.select(F.col("doc_id").cast("long"), "text").join(places.hint("merge"), "doc_id").select("text", "places")
                  .mapInArrow(_cut(length), "key long, stretch long, ahead int, copies int, bytes binary"))
     runs = (stretches.repartition(F.col("key")).select("stretch", "ahead", "copies", "bytes")
             .mapInArrow(_sort(length), "stretch long, first long, end long"))
