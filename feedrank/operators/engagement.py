@@ -21,8 +21,13 @@ OTHER_ACTION_SCORE = 6.0
 MARK_CODES = {"like": ("like", "unlike"), "collect": ("collect", "uncollect")}
 
 
-def pair_events(actions: DataFrame) -> DataFrame:
-    """Distinct events of known readers, hash-partitioned by (user_id, item_id)."""
+def pair_events(actions: DataFrame, codes: list[str] | None = None) -> DataFrame:
+    """Distinct events of known readers, hash-partitioned by (user_id, item_id).
+
+    ``codes`` keeps these actions only; the filter reaches the table scan.
+    """
+    if codes:
+        actions = actions.filter(F.col("action").isin(codes))
     return (actions.filter(F.col("user_id").isNotNull())
             .repartition("user_id", "item_id")
             .dropDuplicates(["user_id", "item_id", "event_id"]))
@@ -35,7 +40,7 @@ def distinct_events(actions: DataFrame) -> DataFrame:
 
 def view_stats(actions: DataFrame, events: DataFrame | None = None) -> DataFrame:
     """First view, last view, span in ms and view count per (user_id, item_id)."""
-    events = pair_events(actions) if events is None else events
+    events = pair_events(actions, ["view"]) if events is None else events
     return (events.filter(F.col("action") == "view")
             .groupBy("user_id", "item_id")
             .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
@@ -50,7 +55,7 @@ def boundary_views(actions: DataFrame, events: DataFrame | None = None) -> DataF
     One aggregate with min / max of a (ts, event_id) struct replaces two
     ranking windows and their joins.
     """
-    events = pair_events(actions) if events is None else events
+    events = pair_events(actions, ["view"]) if events is None else events
     ends = (events.filter(F.col("action") == "view")
             .groupBy("user_id", "item_id")
             .agg(F.min(F.struct("ts", "event_id")).alias("first"),
@@ -81,7 +86,7 @@ def active_marks(actions: DataFrame, events: DataFrame | None = None) -> DataFra
     undo while unset change nothing, so the final state is "set" exactly when
     some set follows the last undo, and the mark's time is the earliest such set.
     """
-    events = pair_events(actions) if events is None else events
+    events = pair_events(actions, [c for pair in MARK_CODES.values() for c in pair]) if events is None else events
     marks = mark_events(events).withColumn("_at", F.struct("ts", "event_id"))
     key = Window.partitionBy("user_id", "item_id", "kind")
     last_undo = F.max(F.when(~F.col("is_set"), F.col("_at"))).over(key)

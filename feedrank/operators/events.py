@@ -30,7 +30,9 @@ def append_to_log(batch: DataFrame, log_path: str) -> DataFrame:
     spark = batch.sparkSession
     try:
         log = spark.read.parquet(log_path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         log = spark.createDataFrame([], batch.select(*EVENT_COLUMNS).schema)
     new = materialize(batch.select(*EVENT_COLUMNS).dropDuplicates(["event_id"])
                       .join(log.select("event_id"), "event_id", "left_anti"), "new_events")

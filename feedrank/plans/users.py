@@ -11,9 +11,13 @@ from feedrank.sources import sinks
 from feedrank.sources.tables import table
 
 
-def lookup_users(spark: SparkSession, tables_dir: str, by: str = "name") -> DataFrame:
-    """Readers matching the sign-up names."""
-    keys = table(spark, tables_dir, "signups").select("username")
+def lookup_users(spark: SparkSession, tables_dir: str, by: str = "name",
+                 keys: DataFrame | None = None) -> DataFrame:
+    """Readers matching ``keys``: usernames (by default those of the sign-ups) or, with ``by="id"``, user_ids."""
+    if keys is None:
+        if by != "name":
+            raise ValueError("looking up readers by id needs a table of user_id keys")
+        keys = table(spark, tables_dir, "signups").select("username")
     return U.lookup_users(table(spark, tables_dir, "readers"), keys, by)
 
 
