@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 #: Bytes of text handled at once inside a task.
-RUN_BYTES = 2 << 20
+RUN_BYTES = 1 << 20
 
 #: ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
