@@ -37,12 +37,18 @@ def test_split_depends_only_on_key_and_seed(spark, planted):
     assert s1 == s2 and s1 != s3
 
 
-@pytest.mark.parametrize("dense_codes", [True, False])
-def test_fit_predictions_and_lists(spark, planted, dense_codes):
-    # Ids beyond 32 bits need dense codes; shifted into range, the ids serve as codes themselves.
-    data = planted if dense_codes else planted.withColumn("item_id", F.col("item_id") - 10**12)
+def test_the_size_of_ids_does_not_change_the_model(spark, planted):
+    small = planted.withColumn("item_id", F.col("item_id") - 10**12)
+    a, b = (sorted((r["kind"], r["id"] % 10**12, r["features"]) for r in M.train_als(x, rank=2).factors().collect())
+            for x in (planted, small))
+    assert [x[:2] for x in a] == [x[:2] for x in b]
+    np.testing.assert_allclose([x[2] for x in a], [x[2] for x in b], rtol=1e-3, atol=1e-4)
+
+
+@pytest.mark.parametrize("shift", [0, 10**12])
+def test_fit_predictions_and_lists(spark, planted, shift):
+    data = planted.withColumn("item_id", F.col("item_id") - shift)
     fit = M.train_als(data, rank=2, iterations=15, reg=0.01)
-    assert (fit.mapping is None) == (not dense_codes)
     factors = {(r["kind"], r["id"]): np.array(r["features"]) for r in fit.factors().collect()}
     pred = fit.predict(data).collect()
     for r in pred[:50]:
@@ -87,7 +93,7 @@ def test_holdout_errors_and_tuning(spark, planted):
     fit = M.train_als(split.filter("part = 'train'"), mapping=M.encode_ids(split), rank=2, reg=0.05)
     row = M.holdout_errors(split, fit).first()
     assert row["n"] > 0 and row["rmse"] >= 0
-    fit = M.train_als(split.filter("part = 'train'"), mapping=M.id_mapping(split), rank=2, reg=0.05)
+    fit = M.train_als(split.filter("part = 'train'"), mapping=M.encode_ids(split), rank=2, reg=0.05)
     row = M.holdout_errors(split, fit).first()
     assert row["n"] > 0 and row["rmse"] >= 0
     grid = M.tune_als(split, ranks=(2, 4), regs=(0.1, 0.01), iterations=5).collect()
