@@ -12,8 +12,8 @@ from sentencepiece import SentencePieceProcessor
 
 from feedrank.llm.text_arrays import add_text_columns
 
-#: Words remembered by a worker with their counts, and the depth to which the trie keeps prefixes.
-MAX_WORDS, SHARED_DEPTH = 800_000, 64
+#: Words remembered by a worker with their counts; beyond that it starts anew.
+MAX_WORDS = 800_000
 MARK = "▁"
 
 
@@ -31,37 +31,53 @@ class UnigramCounter:
             model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
         norm = math.log(sum(1 / (r + 1) for r in range(len(usual))))
         self.scores = {model.id_to_piece(i): -math.log(r + 1) - norm for r, i in enumerate(usual)}
-        self.longest = max(map(len, self.scores))
+        for piece in list(self.scores):  # ends of pieces lead from one piece to the next longer one with the same end
+            for start in range(1, len(piece)):
+                self.scores.setdefault(piece[start:], -math.inf)
         self.byte_score = -math.log(len(usual) + 1) - norm
         self.counts: dict[str, int] = {}
 
-    def _walk(self, trie: dict, word: str) -> int:
-        """Insert a word.  A trie node is (best score up to here, its number of tokens, children)."""
-        best, tokens, children, scores = [0.0], [0], trie, self.scores
-        for depth, char in enumerate(word, 1):
-            node = children.get(char)
-            if node is None:
-                size = len(char.encode("utf-8", "replace"))
-                top, count = best[-1] + size * self.byte_score, tokens[-1] + size
-                for start in range(max(0, depth - self.longest), depth):
-                    score = scores.get(word[start:depth])
-                    if score is not None and best[start] + score > top:
-                        top, count = best[start] + score, tokens[start] + 1
-                node = (top, count, {})
-                if depth <= SHARED_DEPTH:
-                    children[char] = node
-            best.append(node[0])
-            tokens.append(node[1])
-            children = node[2]
-        return tokens[-1]
+    def _walk(self, words: set[str]) -> None:
+        """Count the tokens of new words, going through their trie depth first.
+
+        In sorted order the words pass every node of the trie once, so only the
+        path to the present word is held: the best score and its number of
+        tokens up to each depth.  A word goes on from the prefix it shares with
+        the one before.
+        """
+        path, best, tokens, find = "", [0.0], [0], self.scores.get
+        for word in sorted(words):
+            key, depth = MARK + word, 0
+            for a, b in zip(path, key):
+                if a != b:
+                    break
+                depth += 1
+            del best[depth + 1:], tokens[depth + 1:]
+            for end in range(depth + 1, len(key) + 1):
+                start = end - 1
+                char = key[start]
+                size = 1 if char < "\x80" else len(char.encode("utf-8", "replace"))
+                top, count = best[start] + size * self.byte_score, tokens[start] + size
+                score = find(char)
+                while score is not None:
+                    score += best[start]
+                    if score >= top:
+                        top, count = score, tokens[start] + 1
+                    if not start:
+                        break
+                    start -= 1
+                    score = find(key[start:end])
+                best.append(top)
+                tokens.append(count)
+            path = key
+            self.counts[word] = tokens[-1]
 
     def count(self, texts: list[str | None]) -> tuple[list[int], list[int]]:
         """Numbers of words and tokens of each text; words are separated by white space."""
         if len(self.counts) > MAX_WORDS:
             self.counts = {}
-        words, counts, trie = [(t or "").split() for t in texts], self.counts, {}
-        for word in set().union(*words).difference(counts):
-            counts[word] = self._walk(trie, MARK + word)
+        words, counts = [(t or "").split() for t in texts], self.counts
+        self._walk(set().union(*words).difference(counts))
         return [len(w) for w in words], [sum(map(counts.__getitem__, w)) for w in words]
 
 
