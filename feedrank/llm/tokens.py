@@ -76,7 +76,8 @@ class Encoder:
         text = piece if self.words else piece[1:] if piece[:1] == " " else " " + piece
         core = text.rstrip(".,;:!?")
         word = core.lstrip(" ")
-        if word.isalpha() and len(core) - len(word) < 2 and (word.isascii() or max(word) < "ƀ"):
+        # in lower case, İ is an i and a mark, which is no letter
+        if (self.words and word.lower() or word).isalpha() and len(core) - len(word) < 2 and (word.isascii() or max(word) < "ƀ"):
             mark = text[len(core):]
             known = self.codes.get(piece[: len(piece) - len(mark)]) if mark else None
             if known is None:
