@@ -33,56 +33,78 @@ def _slot(word: Column) -> Column:
             .when(first != F.lower(first), "<name>").otherwise(word))
 
 
-def _keys(words: Column) -> Column:
-    """A hash of each template word."""
-    return F.transform(words, lambda w: F.xxhash64(_slot(w)))
+def _windows(words: Column) -> Column:
+    """The one or two hashes of each window of ``WINDOW`` words; none if there are fewer words.
 
+    One is that of the template words.  The other is that of the words in lower
+    case, of which only numbers and units are replaced, so that texts in other
+    capitals match as well.
+    """
+    def hashes(keys: Column) -> Column:
+        places = F.when(F.size(keys) >= WINDOW, F.sequence(F.lit(1), F.size(keys) - (WINDOW - 1)))
+        return F.transform(places, lambda i: F.xxhash64(F.slice(keys, i, WINDOW)))
+
+    return F.arrays_zip(hashes(F.transform(words, lambda w: F.xxhash64(_slot(w)))).alias("template"),
+                        hashes(F.transform(words, lambda w: F.xxhash64(_slot(F.lower(w))))).alias("lower"))
 
-def _windows(keys: Column) -> Column:
-    """Hashes of all windows of ``WINDOW`` template words; none if there are fewer words."""
-    places = F.when(F.size(keys) >= WINDOW, F.sequence(F.lit(1), F.size(keys) - (WINDOW - 1)))
-    return F.transform(places, lambda i: F.xxhash64(F.slice(keys, i, WINDOW)))
+
+def _each_window(texts: DataFrame, at: str, *keep: str) -> DataFrame:
+    """A row for each different hash of each window of ``words``, with its place."""
+    return (texts.select(*keep, F.posexplode(_windows(F.col("words"))).alias(at, "both"))
+            .select(*keep, at, "both", F.explode(F.when(F.col("both.template") == F.col("both.lower"), F.array("both.lower"))
+                                                 .otherwise(F.array("both.template", "both.lower"))).alias("window")))
 
 
 def find_leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Find items of ``benchmark`` (item_id, text) in documents (doc_id, text).
 
     Numbers, units and capitalised words are replaced by typed placeholders on
-    both sides, and windows of eight such template words are joined by hash.
+    both sides, and windows of eight such template words are joined by hash;
+    windows that are equal but for capitals, numbers and units match as well.
     An item counts as found in a document if enough of its windows occur there
     and its numbers, names and units map to the document's one by one.
-    Returns one row for each pair: ``doc_id``, ``item_id``, ``n_windows``
-    found, ``coverage`` of the item's windows, ``consistency`` of the
-    placeholders and ``verbatim`` (all of them unchanged).  Null and empty
-    texts, items of fewer than eight words, and documents without an id match
-    nothing.
+    Returns one row for each pair: ``doc_id``,
+    ``item_id``, ``n_windows`` found, ``coverage`` of the item's windows,
+    ``consistency`` of the placeholders and ``verbatim`` (all of them unchanged
+    but for capitals).  Null and empty texts, items of fewer than eight words,
+    and documents without an id match nothing.
     """
+    literals = f"size(filter(slice(words, item_at + 1, {WINDOW}), w -> {{}} and not (w rlike '^[0-9]')))"
+    items = benchmark.select("item_id", _words(F.col("text")).alias("words")).dropDuplicates()
     items = materialize(
-        benchmark.select("item_id", _words(F.col("text")).alias("words")).dropDuplicates()
-        .withColumn("keys", _keys(F.col("words")))
-        .select("item_id", "words", F.posexplode(_windows(F.col("keys"))).alias("item_at", "window"))
-        .where(F.size(F.expr(f"filter(slice(words, item_at + 1, {WINDOW}), w -> w = lower(w) and not (w rlike '^[0-9]'))"))
-               >= LEAST_LITERALS), "benchmark_windows")
-    sizes = items.groupBy("item_id").agg(F.count_distinct("item_at").alias("of_windows"))
-
-    found = (docs.select("doc_id", _words(F.col("text")).alias("words"))
-             .withColumn("keys", _keys(F.col("words")))
-             .select("doc_id", F.posexplode(_windows(F.col("keys"))).alias("at", "window"))
-             .join(sized(items.select("item_id", "item_at", "window")), "window")
+        _each_window(items, "item_at", "item_id", "words")
+        .withColumn("template", F.expr(literals.format("w = lower(w)")) >= LEAST_LITERALS)
+        .where(F.col("template") | ((F.col("window") == F.col("both.lower")) & (F.expr(literals.format("true")) >= LEAST_LITERALS)))
+        .drop("both"), "benchmark_windows")
+    # windows full of names are found in lower case only, so they do not count against the others
+    count = lambda only=None: F.count_distinct("item_at" if only is None else F.when(F.col(only), F.col("item_at")))
+    sizes = items.groupBy("item_id").agg(count().alias("of_windows"), count("template").alias("of_templates"),
+                                         F.first("words").alias("item_words"))
+    share = F.greatest(F.col("n_windows") / F.col("of_windows"), F.try_divide("n_templates", "of_templates"))
+    enough = (share >= LEAST_SHARE) | (F.col("n_windows") >= ENOUGH_WINDOWS)
+    counts = [count().alias("n_windows"), count("template").alias("n_templates")]
+
+    found = (_each_window(docs.select("doc_id", _words(F.col("text")).alias("words")), "at", "doc_id")
+             .join(sized(items.select("item_id", "item_at", "window", "template")), "window")
              .groupBy("doc_id", "item_id")
-             .agg(F.collect_set(F.struct("at", "item_at")).alias("places"), F.count_distinct("item_at").alias("n_windows")))
-    enough = (F.col("n_windows") >= LEAST_SHARE * F.col("of_windows")) | (F.col("n_windows") >= ENOUGH_WINDOWS)
-    found = materialize(found.join(sized(sizes), "item_id").where(enough),
-                        "benchmark_matches")
+             .agg(F.collect_set(F.struct("at", "item_at", "template")).alias("places"), *counts))
+    found = materialize(found.join(sized(sizes), "item_id").where(enough).select("doc_id", "item_id", "places"), "benchmark_matches")
+
+    sizes = sized(sizes)
+    found = (found.select("doc_id", "item_id", F.explode("places").alias("place")).select("doc_id", "item_id", "place.*")
+             .groupBy("doc_id", "item_id").agg(F.collect_set(F.struct("at", "item_at")).alias("places"), *counts)
+             .join(sizes, "item_id").where(enough).withColumn("coverage", share))
 
     texts = docs.join(sized(found.select("doc_id").distinct()), "doc_id", "left_semi")
     texts = texts.select("doc_id", _words(F.col("text")).alias("doc_words"))
-    words = items.groupBy("item_id").agg(F.first("words").alias("item_words"))
     pairs = F.flatten(F.transform("places", lambda p: F.transform(F.sequence(F.lit(1), F.lit(WINDOW)), lambda k: F.struct(
         F.get("item_words", p["item_at"] + k - 1).alias("item"), F.get("doc_words", p["at"] + k - 1).alias("doc")))))
-    slots = F.array_distinct(F.filter(pairs, lambda p: _slot(p["item"]) != p["item"]))
+    slots = F.filter(F.array_distinct(pairs), lambda p: _slot(p["item"]) != p["item"])
+    slots = F.array_distinct(F.transform(slots, lambda p: F.struct(F.lower(p["item"]).alias("item"), F.lower(p["doc"]).alias("doc"))))
     consistency = F.when(F.size("slots") == 0, 1.0).otherwise(F.size(F.array_distinct("slots.item")) / F.size("slots"))
-    return (found.join(texts, "doc_id").join(words, "item_id").withColumn("slots", slots)
-            .select("doc_id", "item_id", "n_windows", (F.col("n_windows") / F.col("of_windows")).alias("coverage"),
-                    consistency.alias("consistency"), (~F.exists("slots", lambda p: p["item"] != p["doc"])).alias("verbatim"))
-            .where(F.col("consistency") >= LEAST_CONSISTENT).dropDuplicates(["doc_id", "item_id"]))
+    best = F.struct("n_windows", "verbatim", "consistency", "coverage")
+    return (found.join(texts, "doc_id").withColumn("slots", slots)
+            .withColumns({"consistency": consistency, "verbatim": ~F.exists("slots", lambda p: p["item"] != p["doc"])})
+            .where(F.col("consistency") >= LEAST_CONSISTENT)
+            .groupBy("doc_id", "item_id").agg(F.max(best).alias("best"))
+            .select("doc_id", "item_id", "best.n_windows", "best.coverage", "best.consistency", "best.verbatim"))
