@@ -22,6 +22,10 @@ from feedrank.llm.similar_texts import similar_groups
 from feedrank.session import fresh_folder, materialize
 
 
+#: Least score of a recognised language.  A text in two languages by halves has about 0.49 and one in none of four about 0.35.
+LEAST_SCORE = 0.45
+
+
 def _nested(docs: DataFrame) -> DataFrame:
     """Put all columns but ``doc_id`` and ``text`` into ``others``, where no operator's columns can clash with them."""
     others = [F.col(c) for c in docs.columns if c not in ("doc_id", "text")]
@@ -34,9 +38,9 @@ def _flat(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in which no language is recognised: no letters, or no language with a fifth of the text."""
+    """Drop documents in which no language is recognised: no letters, or no language that clearly leads."""
     judged = predict_language(_nested(docs), fit_languages(docs))
-    return _flat(judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.2)), docs.columns)
+    return _flat(judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE)), docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

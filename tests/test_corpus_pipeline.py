@@ -1,0 +1,19 @@
+"""Stages of the corpus pipeline.  All texts are made up for the tests."""
+
+import random
+
+from corpus_pipeline import keep_known_languages
+
+
+def words(seed, letters, n=80):
+    rng = random.Random(seed)
+    return " ".join("".join(rng.choices(letters, k=rng.randrange(3, 8))) for _ in range(n))
+
+
+def test_texts_in_no_learned_language_go(spark):
+    letters = {"aa": "abcde", "bb": "fghij", "cc": "klmno", "dd": "pqrst"}
+    rows = [(k, words(k, letters[lang]), lang) for k, lang in enumerate([*letters] * 20)]
+    mixed = words(900, "abcde", 40) + ". " + words(901, "fghij", 40)
+    rows += [(900, mixed, None), (901, words(902, "uvwxyz"), None), (902, "12 - 34", None)]
+    left = keep_known_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert {r.doc_id for r in left.collect()} == {*range(80), 900}
