@@ -24,17 +24,33 @@ from feedrank.session import fresh_folder, materialize
 
 #: Least score of a recognised language.  A text in two languages by halves has about 0.49 and one in none of four about 0.35.
 LEAST_SCORE = 0.45
+#: Ids from here on name further rows of a document.
+FURTHER_ROWS = 1 << 62
 
 
 def _nested(docs: DataFrame) -> DataFrame:
-    """Put all columns but ``doc_id`` and ``text`` into ``others``, where no operator's columns can clash with them."""
-    others = [F.col(c) for c in docs.columns if c not in ("doc_id", "text")]
-    return docs.select("doc_id", "text", F.struct(*(others or [F.lit(None).alias("none")])).alias("others"))
+    """Put all columns but ``text`` into ``others`` as well, where no operator's columns can clash with them."""
+    return docs.select("doc_id", "text", F.struct(*(c for c in docs.columns if c != "text")).alias("others"))
 
 
 def _flat(docs: DataFrame, columns: list[str]) -> DataFrame:
     """Undo `_nested`."""
-    return docs.select(*(c if c in ("doc_id", "text") else F.col("others")[c].alias(c) for c in columns))
+    return docs.select(*(c if c == "text" else F.col("others")[c].alias(c) for c in columns))
+
+
+def _rows_apart(docs: DataFrame) -> DataFrame:
+    """Nest the documents and give rows that share a ``doc_id`` one each; the first of them keeps it."""
+    nested = _nested(docs)
+    shared = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    shared = materialize(shared, "shared_ids")
+    if shared.isEmpty():
+        return nested
+    shared = sized(shared)
+    rows = materialize(nested.join(shared, "doc_id", "left_semi").withColumn("place", F.monotonically_increasing_id()), "shared_id_rows")
+    first = sized(materialize(rows.groupBy("doc_id").agg(F.min("place").alias("first")), "first_rows"))
+    own = F.when(F.col("place") == F.col("first"), F.col("doc_id").cast("long")).otherwise(F.col("place") + FURTHER_ROWS)
+    rows = rows.join(first, "doc_id").select(own.alias("doc_id"), "text", "others")
+    return nested.join(shared, "doc_id", "left_anti").union(rows)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -44,14 +60,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    others = materialize(similar_groups(docs).where("component_id < doc_id").select("doc_id").distinct(), "near_copies")
-    return docs.join(sized(others), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near copies, that with the smallest id."""
+    rows = _rows_apart(docs)
+    others = materialize(similar_groups(rows).where("component_id < doc_id").select("doc_id").distinct(), "near_copies")
+    return _flat(rows.join(sized(others), "doc_id", "left_anti"), docs.columns)
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut out 200-byte strings that occur elsewhere; documents of which nothing is left go."""
-    left = remove_repeated_text(_nested(docs))
+    left = remove_repeated_text(_rows_apart(docs))
     # a cut inside a character leaves a broken byte, which becomes U+FFFD and goes as well
     text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
     cut = F.size("spans") > 0

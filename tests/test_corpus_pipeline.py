@@ -2,7 +2,7 @@
 
 import random
 
-from corpus_pipeline import keep_known_languages
+from corpus_pipeline import cut_repeated_text, keep_known_languages, keep_one_of_near_copies
 
 
 def words(seed, letters, n=80):
@@ -10,6 +10,16 @@ def words(seed, letters, n=80):
     return " ".join("".join(rng.choices(letters, k=rng.randrange(3, 8))) for _ in range(n))
 
 
+def test_one_of_repeated_rows_stays(spark):
+    a, b, c = (words(k, "abcdefghij") for k in range(3))
+    rows = [(1, a), (1, a), (2, b), (2, c), (3, a), (None, b)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    left = keep_one_of_near_copies(spark, docs, "")
+    assert sorted(map(tuple, left.where("doc_id is not null").collect())) == sorted([(1, a), (2, b), (2, c)])
+    left = cut_repeated_text(spark, left, "")
+    assert sorted(map(tuple, left.where("doc_id is not null").collect())) == sorted([(1, a), (2, b), (2, c)])
+
+
 def test_texts_in_no_learned_language_go(spark):
     letters = {"aa": "abcde", "bb": "fghij", "cc": "klmno", "dd": "pqrst"}
     rows = [(k, words(k, letters[lang]), lang) for k, lang in enumerate([*letters] * 20)]
