@@ -33,26 +33,39 @@ def _slot(word: Column) -> Column:
             .when(first != F.lower(first), "<name>").otherwise(word))
 
 
-def _windows(words: Column) -> Column:
-    """The one or two hashes of each window of ``WINDOW`` words; none if there are fewer words.
+def _windows(keys: Column) -> Column:
+    """Hashes of all windows of ``WINDOW`` words; none if there are fewer words.  ``keys`` must be a plain column."""
+    places = F.when(F.size(keys) >= WINDOW, F.sequence(F.lit(1), F.size(keys) - (WINDOW - 1)))
+    return F.transform(places, lambda i: F.xxhash64(F.slice(keys, i, WINDOW)))
+
+
+def _each_window(texts: DataFrame, at: str, *keep: str) -> DataFrame:
+    """A row for each of the one or two hashes of each window of ``words``, with its place.
 
     One is that of the template words.  The other is that of the words in lower
     case, of which only numbers and units are replaced, so that texts in other
     capitals match as well.
     """
-    def hashes(keys: Column) -> Column:
-        places = F.when(F.size(keys) >= WINDOW, F.sequence(F.lit(1), F.size(keys) - (WINDOW - 1)))
-        return F.transform(places, lambda i: F.xxhash64(F.slice(keys, i, WINDOW)))
+    both = F.arrays_zip(_windows(F.col("keys")).alias("template"), _windows(F.col("lower_keys")).alias("lower"))
+    return (texts.withColumns({"keys": F.transform("words", lambda w: F.xxhash64(_slot(w))),
+                               "lower_keys": F.transform("words", lambda w: F.xxhash64(_slot(F.lower(w))))})
+            .select(*keep, F.posexplode(both).alias(at, "both"))
+            .select(*keep, at, "both", F.explode(F.when(F.col("both.template") == F.col("both.lower"), F.array("both.lower"))
+                                                 .otherwise(F.array("both.template", "both.lower"))).alias("window")))
 
-    return F.arrays_zip(hashes(F.transform(words, lambda w: F.xxhash64(_slot(w)))).alias("template"),
-                        hashes(F.transform(words, lambda w: F.xxhash64(_slot(F.lower(w))))).alias("lower"))
 
+def _occurrences(at: Column, item_at: Column, n_words: Column) -> Column:
+    """Names of the groups of matches to which a match belongs.
 
-def _each_window(texts: DataFrame, at: str, *keep: str) -> DataFrame:
-    """A row for each different hash of each window of ``words``, with its place."""
-    return (texts.select(*keep, F.posexplode(_windows(F.col("words"))).alias(at, "both"))
-            .select(*keep, at, "both", F.explode(F.when(F.col("both.template") == F.col("both.lower"), F.array("both.lower"))
-                                                 .otherwise(F.array("both.template", "both.lower"))).alias("window")))
+    The windows of one occurrence lie at one distance from those of the item,
+    or at nearly one if words were added or left out.  Distances within half an
+    item's length share one of two overlapping ranges.  The last group has all
+    matches in the document, for items that are spread over it.
+    """
+    apart, half = at - item_at, F.ceil(n_words / 2)
+    near = lambda shift: F.floor((apart + shift) / (2 * half)).cast("long")
+    groups = [apart.cast("long"), near(F.lit(0)), near(half), F.lit(0).cast("long")]
+    return F.array(*(F.struct(F.lit(k).alias("kind"), g.alias("range")) for k, g in enumerate(groups)))
 
 
 def find_leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -61,9 +74,10 @@ def find_leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Numbers, units and capitalised words are replaced by typed placeholders on
     both sides, and windows of eight such template words are joined by hash;
     windows that are equal but for capitals, numbers and units match as well.
-    An item counts as found in a document if enough of its windows occur there
-    and its numbers, names and units map to the document's one by one.
-    Returns one row for each pair: ``doc_id``,
+    Each occurrence of an item in a document is judged by itself.  It counts if
+    enough of the item's windows occur there and the item's numbers, names and
+    units map to the document's one by one.
+    Returns one row for each pair, for the most complete occurrence: ``doc_id``,
     ``item_id``, ``n_windows`` found, ``coverage`` of the item's windows,
     ``consistency`` of the placeholders and ``verbatim`` (all of them unchanged
     but for capitals).  Null and empty texts, items of fewer than eight words,
@@ -92,7 +106,9 @@ def find_leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     sizes = sized(sizes)
     found = (found.select("doc_id", "item_id", F.explode("places").alias("place")).select("doc_id", "item_id", "place.*")
-             .groupBy("doc_id", "item_id").agg(F.collect_set(F.struct("at", "item_at")).alias("places"), *counts)
+             .join(sizes.select("item_id", F.size("item_words").alias("n_words")), "item_id")
+             .withColumn("occurrence", F.explode(_occurrences(F.col("at"), F.col("item_at"), F.col("n_words"))))
+             .groupBy("doc_id", "item_id", "occurrence").agg(F.collect_set(F.struct("at", "item_at")).alias("places"), *counts)
              .join(sizes, "item_id").where(enough).withColumn("coverage", share))
 
     texts = docs.join(sized(found.select("doc_id").distinct()), "doc_id", "left_semi")
