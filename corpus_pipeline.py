@@ -22,7 +22,7 @@ from feedrank.llm.similar_texts import similar_groups
 from feedrank.session import fresh_folder, materialize
 
 
-#: Least score of a recognised language.  A text in two languages by halves has about 0.49 and one in none of four about 0.35.
+#: Least score of a recognised language: below the half of a text in two languages, above texts in none of four (up to 0.39).
 LEAST_SCORE = 0.45
 #: Ids from here on name further rows of a document.
 FURTHER_ROWS = 1 << 62
