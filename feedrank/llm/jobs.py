@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedrank.llm.bin_packing import pack_tightly
 from feedrank.llm.language import fit_languages, predict_language
 from feedrank.llm.leaked_items import find_leaked_items
 from feedrank.llm.packing import pack_documents
@@ -17,6 +19,8 @@ from feedrank.llm.token_counts import count_tokens
 from feedrank.llm.token_files import file_starts, read_token_files, write_token_files
 from feedrank.llm.toxicity import fit_toxicity, score_toxicity
 from feedrank.llm.url_templates import judge_urls
+from feedrank.llm.vector_codes import compress_vectors
+from feedrank.llm.word_runs import find_word_runs
 from feedrank.session import fresh_folder
 
 #: Rules of the URL filter: host and path start, and what happens to urls that fit.
@@ -48,6 +52,12 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def tightly_packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into as few sequences of at most 2048 tokens as can be found: one row for each piece of a document."""
+    pieces = pack_tightly(_table(spark, tables_dir, "documents"), _vocabulary("word_bpe_49k.json"))
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
 def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents as token-id files and read them back: place, size and checksum of each document."""
     path = fresh_folder(spark, "token_files")
@@ -111,3 +121,23 @@ def repeated_text_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     n_bytes = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
     return left.select("doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("kept")).alias("n_removed"),
                        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def word_run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of words of every document: their number, the longest one, and checksums of all runs and of the collapsed text."""
+    found = find_word_runs(docs.select("doc_id", "text"), keep=["doc_id"])
+    by_length = F.transform("runs", lambda r: F.struct(r["length"], (-r["start"]).alias("order"), (-r["period"]).alias("then"), r["start"], r["period"]))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("longest", F.array_max(by_length)).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", "longest.length", "longest.period",
+        F.floor(1000 * F.col("longest.length") / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Code and error of every usable stored vector, the error of all vectors with its label, and a checksum of the codebooks."""
+    codes, codebooks = compress_vectors(_table(spark, tables_dir, "embeddings"), "vec_id", "embedding")
+    checksum = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    by_label = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(checksum).alias("codebooks_sha256"))
