@@ -74,7 +74,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = _table(spark, tables_dir, "labels").select("doc_id", "toxic").where(_fold(3) != 1)
-    model = fit_toxicity(docs.join(labels, "doc_id"))
+    model = fit_toxicity(docs, labels)
     scored = score_toxicity(docs, model, keep=["doc_id"])
     return scored.select("doc_id", (_fold(3) == 1).alias("held_out"), "score",
                          (F.col("score") >= 0.7).cast("int").alias("predicted"),

@@ -53,9 +53,9 @@ def _word_labels(words: crf.Words, toxic: np.ndarray) -> np.ndarray:
     return gold & toxic[words.rows]
 
 
-def fit_toxicity(docs: DataFrame, per_label: int = 700) -> ToxicityModel:
-    """Learn from documents with ``doc_id``, ``text`` and ``toxic`` (0 or 1), about ``per_label`` of each label."""
-    sample = labelled_sample(docs, "toxic", per_label)
+def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 700) -> ToxicityModel:
+    """Learn from ``docs`` (``doc_id``, ``text``) and their ``labels`` (``doc_id``, ``toxic``: 0 or 1), about ``per_label`` of each."""
+    sample = labelled_sample(docs, "toxic", per_label, labels)
     toxic = np.array(sample["label"].to_pylist(), np.int64) > 0
     words = crf.read_words(*text_bytes(sample["text"].combine_chunks()))
     gold = _word_labels(words, toxic).astype(np.int64) if len(toxic) else np.zeros(0, np.int64)
