@@ -2,8 +2,8 @@
 
 Each stage takes (spark, docs, tables_dir) and returns a DataFrame that is
 written as Parquet and read again as the next stage's documents.  All stages but
-the last return the columns they were given.  Rows without a ``doc_id`` pass the
-filters untouched.
+the last return the columns they were given.  Rows without a ``doc_id`` are
+judged by their language only.
 """
 
 from __future__ import annotations
@@ -22,8 +22,9 @@ from feedrank.llm.similar_texts import similar_groups
 from feedrank.session import fresh_folder, materialize
 
 
-#: Least score of a recognised language: below the half of a text in two languages, above texts in none of four (up to 0.39).
-LEAST_SCORE = 0.45
+#: Least certainty about the languages of a text's words: texts in learned languages have 0.7 and more, also several
+#: languages in one text; random letters and other scripts have up to 0.48.
+LEAST_CERTAINTY = 0.55
 #: Ids from here on name further rows of a document.
 FURTHER_ROWS = 1 << 62
 
@@ -54,9 +55,9 @@ def _rows_apart(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in which no language is recognised: no letters, or no language that clearly leads."""
+    """Drop documents in which no language is recognised: no letters, or words that fit none of the learned languages."""
     judged = predict_language(_nested(docs), fit_languages(docs))
-    return _flat(judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE)), docs.columns)
+    return _flat(judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("certainty") >= LEAST_CERTAINTY)), docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

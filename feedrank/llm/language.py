@@ -51,9 +51,11 @@ def _has_letter(text: str | None) -> bool:
 def _predict(model: LanguageModel, column: pa.Array) -> list:
     data, offsets = text_bytes(column)
     if not model.languages:
-        return [pa.array([UNKNOWN] * len(column)), np.zeros(len(column))]
+        return [pa.array([UNKNOWN] * len(column)), np.zeros(len(column)), np.zeros(len(column))]
     words = crf.read_words(data, offsets)
-    shares = model.tagger.marginals(words) * (words.ends - words.starts)[:, None]
+    sizes = words.ends - words.starts
+    shares = model.tagger.marginals(words) * sizes[:, None]
+    sure = np.bincount(words.rows, shares.max(1), minlength=len(column)) / np.maximum(1, np.bincount(words.rows, sizes, minlength=len(column)))
     total = np.stack([np.bincount(words.rows, s, minlength=len(column)) for s in shares.T], 1)
     sums = total.sum(1)
     best = total.argmax(1)
@@ -63,17 +65,20 @@ def _predict(model: LanguageModel, column: pa.Array) -> list:
     for row in np.flatnonzero(~known & (sums > 0)):  # no ASCII letter: look for letters of other scripts
         known[row] = _has_letter(column[int(row)].as_py())
     names = np.where(known, np.array(model.languages, object)[best], UNKNOWN)
-    return [pa.array(names, pa.string()), np.where(known, np.clip(score, 0, 1), 0.0)]
+    return [pa.array(names, pa.string()), np.where(known, np.clip(score, 0, 1), 0.0), np.where(known, np.clip(sure, 0, 1), 0.0)]
 
 
 def predict_language(docs: DataFrame, model: LanguageModel, keep: list[str] | None = None) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` to every document, from its whole text alone.
+    """Add ``lang_pred``, ``score`` and ``certainty`` to every document, from its whole text alone.
 
-    The score is the mean probability of the language over the text's letters.
-    A text that is null or has no letter is ``und`` with score 0, as is every
-    text when the model has seen no labelled document.
+    The score is the mean probability of the language over the text's letters;
+    the certainty is that of each word's own likeliest language, which is also
+    high for a text in several known languages.  A text that is null or has no
+    letter is ``und`` with both 0, as is every text when the model has seen no
+    labelled document.
     """
-    fields = T.StructType([T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
+    fields = T.StructType([T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()),
+                           T.StructField("certainty", T.DoubleType())])
     return add_text_columns(docs, lambda column: _predict(model, column), fields, keep)
 
 
