@@ -2,39 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
-from feedrank.session import materialize
+from feedrank.sources.store import Store
 
+LOG = "action_log"
 EVENT_COLUMNS = ["event_id", "user_id", "item_id", "action", "ts"]
 
 
-def append_events(log: DataFrame, batch: DataFrame) -> DataFrame:
-    """The log plus each batch event whose event_id it does not hold yet, once each.
+def append_actions(store: Store, batch: DataFrame, writer: str, number: int) -> DataFrame:
+    """Append the new events of a batch to the stored table ``action_log`` and return the log.
 
-    Retried batches overlap the log; the anti-join on event_id makes the
-    append idempotent, and de-duplicating the batch removes its own copies.
+    The first batch begins the log.  A retry of the same ``number`` by the same
+    ``writer`` adds nothing, and events that earlier batches delivered are left
+    out, so every event_id is stored once.
     """
-    new = batch.select(*EVENT_COLUMNS).dropDuplicates(["event_id"]).join(
-        log.select("event_id"), "event_id", "left_anti")
-    return log.select(*EVENT_COLUMNS).unionByName(new.select(*EVENT_COLUMNS))
-
-
-def append_to_log(batch: DataFrame, log_path: str) -> DataFrame:
-    """Append a batch's new events to the Parquet log at ``log_path``; returns what was added.
-
-    The new events are computed against the current log and written to the
-    checkpoint folder before the append, so the write never reads the folder it appends to.
-    """
-    spark = batch.sparkSession
-    try:
-        log = spark.read.parquet(log_path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        log = spark.createDataFrame([], batch.select(*EVENT_COLUMNS).schema)
-    new = materialize(batch.select(*EVENT_COLUMNS).dropDuplicates(["event_id"])
-                      .join(log.select("event_id"), "event_id", "left_anti"), "new_events")
-    new.write.mode("append").parquet(log_path)
-    return new
+    new = batch.select(*EVENT_COLUMNS).dropDuplicates(["event_id"])
+    if LOG in store.names():
+        new = new.join(store.read(LOG).select("event_id"), "event_id", "left_anti").select(*EVENT_COLUMNS)
+    store.append(LOG, new, writer, number)
+    return store.read(LOG)

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedrank.operators import content as C
 from feedrank.operators import serving as S
-from feedrank.session import fresh_folder
+from feedrank.session import materialize
 from feedrank.sources import feeds as FD
-from feedrank.sources import sinks
+from feedrank.sources.store import Store, result_store
 from feedrank.sources.tables import table
 
 # Pinned evergreen article ids of the news store: the default lookup keys.
@@ -19,24 +19,18 @@ EVERGREEN_IDS = tuple(range(5000001, 5000021))
 DEFAULT_TITLE_PATTERN = "Ka[a-z]*ra"
 
 
-def ingest_articles(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict[str, str]:
-    """Parse article lines and write the article table (laid out by category and
-    id), the quarantined lines and the distinct categories under ``out_dir``."""
-    parsed = FD.parse_article_lines(lines)
-    articles = FD.accepted_articles(parsed)
-    paths = {
-        "articles": sinks.write_clustered(articles, f"{out_dir}/articles", ["category", "item_id"]),
-        "rejects": sinks.overwrite_table(FD.rejected_lines(parsed), f"{out_dir}/article_rejects"),
-    }
-    stored = spark.read.parquet(paths["articles"])
-    paths["categories"] = sinks.overwrite_table(C.categories(stored), f"{out_dir}/categories")
-    return paths
+def store_articles(store: Store, articles: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Replace the article table (laid out by category and id), its categories and the rejected lines, all at once."""
+    articles = materialize(articles, "articles")
+    store.publish({"articles": articles, "article_rejects": FD.rejected_lines(parsed), "categories": C.categories(articles)},
+                  {"articles": ["category", "item_id"]})
+    return store.read("articles")
 
 
 def load_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the article feed into the typed article table, quarantining bad lines."""
-    paths = ingest_articles(spark, table(spark, tables_dir, "article_feed"), fresh_folder(spark, "load_articles"))
-    return spark.read.parquet(paths["articles"])
+    parsed = FD.parse_article_lines(table(spark, tables_dir, "article_feed"))
+    return store_articles(result_store(spark, tables_dir), FD.accepted_articles(parsed), parsed)
 
 
 def article_feed_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,31 +41,28 @@ def article_feed_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_article_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the article feed into the stored table: new ids added, revised ids replaced.
 
-    The merged table is written as a new version (never over the table being
-    read), together with the quarantined lines, and read back.
+    The merged table becomes the new version of table ``articles``.
     """
-    out_dir = fresh_folder(spark, "upsert_article_feed")
     parsed = FD.parse_article_lines(table(spark, tables_dir, "article_feed"))
-    sinks.overwrite_table(FD.rejected_lines(parsed), f"{out_dir}/article_rejects")
     merged = FD.upsert_articles(table(spark, tables_dir, "articles"), FD.accepted_articles(parsed))
-    return spark.read.parquet(sinks.write_clustered(merged, f"{out_dir}/articles", ["category", "item_id"]))
+    return store_articles(result_store(spark, tables_dir), merged, parsed)
 
 
 def load_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest imported rating lines, quarantining malformed ones."""
-    out_dir = fresh_folder(spark, "load_ratings")
+    store = result_store(spark, tables_dir)
     parsed = FD.parse_rating_lines(table(spark, tables_dir, "rating_feed"))
-    sinks.overwrite_table(parsed.filter("reason IS NOT NULL").select("file_name", "line_no", "reason"),
-                          f"{out_dir}/rating_rejects")
-    return spark.read.parquet(sinks.overwrite_table(FD.accepted_ratings(parsed), f"{out_dir}/ratings"))
+    rejects = parsed.filter("reason IS NOT NULL").select("file_name", "line_no", "reason")
+    store.publish({"imported_ratings": FD.accepted_ratings(parsed), "rating_rejects": rejects})
+    return store.read("imported_ratings")
 
 
 def load_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the caret-separated product catalogue."""
-    out_dir = fresh_folder(spark, "load_catalog")
+    store = result_store(spark, tables_dir)
     parsed = FD.parse_catalog_lines(table(spark, tables_dir, "catalog_feed"))
-    sinks.overwrite_table(FD.rejected_lines(parsed), f"{out_dir}/catalog_rejects")
-    return spark.read.parquet(sinks.overwrite_table(FD.accepted_catalog(parsed), f"{out_dir}/catalog"))
+    store.publish({"catalog": FD.accepted_catalog(parsed), "catalog_rejects": FD.rejected_lines(parsed)})
+    return store.read("catalog")
 
 
 def lookup_article(spark: SparkSession, tables_dir: str, ids: Sequence[int] = EVERGREEN_IDS) -> DataFrame:

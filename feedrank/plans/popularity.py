@@ -8,6 +8,7 @@ from feedrank.operators import engagement as E
 from feedrank.operators import popularity as P
 from feedrank.operators import serving as S
 from feedrank.plans.engagement import ITEM_COUNTERS_SQL
+from feedrank.sources.store import result_store
 from feedrank.sources.tables import table
 
 
@@ -22,8 +23,13 @@ def hot_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def popularity_boards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hot board of 20 and the liked, viewed and collected boards of 10 from stored counters."""
-    return P.popularity_boards(table(spark, tables_dir, "article_stats"))
+    """Hot board of 20 and the liked, viewed and collected boards of 10 from stored counters.
+
+    They are stored together as tables ``hot_board`` and ``action_boards``.
+    """
+    store, boards = result_store(spark, tables_dir), P.popularity_boards(table(spark, tables_dir, "article_stats"))
+    store.publish({"hot_board": boards.where("board = 'hot'"), "action_boards": boards.where("board != 'hot'")})
+    return store.read("hot_board").union(store.read("action_boards"))
 
 
 def live_boards(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedrank.operators import itemcf as C
 from feedrank.operators import ratings as R
 from feedrank.plans.engagement import IMPLICIT_RATINGS_SQL
+from feedrank.sources.store import result_store
 from feedrank.sources.tables import table
 
 
@@ -61,8 +62,8 @@ def cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def itemcf_recs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ten most co-rated other articles per article."""
-    return C.itemcf_neighbours(combined(spark, tables_dir))
+    """Ten most co-rated other articles per article, stored as table ``itemcf_neighbours`` for lookups by article."""
+    return result_store(spark, tables_dir).replace("itemcf_neighbours", C.itemcf_neighbours(combined(spark, tables_dir)), ["item_id"])
 
 
 # Expected-result SQL (DuckDB dialect) for tests.

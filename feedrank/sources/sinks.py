@@ -19,12 +19,6 @@ def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     return path
 
 
-def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
-    """Append ``df`` to the table at ``path``."""
-    df.write.mode("append").format(fmt).save(path)
-    return path
-
-
 def write_clustered(df: DataFrame, path: str, sort_by: Sequence[str],
                     partition_by: Sequence[str] = ()) -> str:
     """Lay a table out for lookups: range-partitioned and sorted on ``sort_by``.
@@ -43,14 +37,3 @@ def export_json_docs(docs: DataFrame, path: str, key: str = "item_id") -> str:
     """Write one JSON document per key: the ``doc`` column as text lines."""
     docs.select(F.col("doc").alias("value")).write.mode("overwrite").text(path)
     return path
-
-
-def replace_by_batch(df: DataFrame, path: str, batch_id: int) -> str:
-    """Idempotently write one micro-batch's rows under ``batch_id=<n>``.
-
-    Replaying a batch rewrites the same partition, so a retried batch never
-    duplicates rows.
-    """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .parquet(f"{path}/batch_id={batch_id}"))
-    return path
