@@ -58,6 +58,9 @@ def rating_counts(ratings: DataFrame) -> DataFrame:
             .groupBy("item_id").agg(F.count(F.lit(1)).alias("n")))
 
 
+DAY_MICROS = 86_400_000_000
+
+
 def most_rated(ratings: DataFrame) -> DataFrame:
     """Readers per item, ranked by count descending then item_id."""
     counts = rating_counts(upsert_ratings(ratings))
@@ -70,8 +73,9 @@ def monthly_rating_counts(ratings: DataFrame) -> DataFrame:
     A month is one huge group, so the ranking is the parallel global rank
     grouped by month, not a window over a month.
     """
-    rows = (ratings.filter(known_ts()).distinct()
-            .withColumn("yearmonth", (F.year("ts") * 100 + F.month("ts")).cast("int")))
+    micros = F.unix_micros("ts")
+    day = F.date_from_unix_date(((micros - F.pmod(micros, F.lit(DAY_MICROS))) / DAY_MICROS).cast("int"))  # UTC in any session
+    rows = ratings.filter(known_ts()).distinct().withColumn("yearmonth", (F.year(day) * 100 + F.month(day)).cast("int"))
     counts = rows.groupBy("yearmonth", "item_id").agg(F.count(F.lit(1)).alias("n"))
     return global_rank(counts, [F.col("n").desc(), F.col("item_id").asc()], group=["yearmonth"]).select(
         "yearmonth", "item_id", "n", "rank")

@@ -68,7 +68,7 @@ def parse_article_lines(lines: DataFrame, truncate_content: bool = False) -> Dat
     if truncate_content:
         content = trim_control(F.split(content, ",")[0])
     time_text = F.regexp_replace(_field(2), "/", "-")
-    ts = F.when(_field(2).rlike(ARTICLE_TIME), F.try_to_timestamp(time_text, F.lit("yyyy-M-d H:m")))
+    ts = F.when(_field(2).rlike(ARTICLE_TIME), F.try_to_timestamp(F.concat(time_text, F.lit("Z")), F.lit("yyyy-M-d H:mXXX")))  # UTC in any session
     x = x.withColumn("_ts", ts).withColumn("_content", content)
     reason = _first_reason(
         ("header", _field(0) == "id"),
@@ -81,7 +81,7 @@ def parse_article_lines(lines: DataFrame, truncate_content: bool = False) -> Dat
     return x.select(
         "file_name", "line_no", reason.alias("reason"),
         _to_long(_field(0)).alias("item_id"), _field(1).alias("category"),
-        F.date_format("_ts", "yyyy-MM-dd HH:mm").alias("timeline"), _field(3).alias("origin"),
+        F.when(F.col("_ts").isNotNull(), F.regexp_replace(time_text, r"\b(\d)\b", "0$1")).alias("timeline"), _field(3).alias("origin"),
         F.when(keywords == "", F.array().cast("array<string>")).otherwise(F.split(keywords, r"\|")).alias("keywords"),
         _field(5).alias("title"), F.col("_content").alias("content"), F.col("_ts").alias("ts"))
 

@@ -153,7 +153,9 @@ def counters_stream(actions: DataFrame, out_dir: str, checkpoint: str, trigger:
     writes, to a separate counts table, per-article increments: view events
     (anonymous included), the batch's like and collect changes, and zero rows
     for articles with mark events, so every article with activity has a row.
-    Increments add up, so the current counters are a sum over the table.
+    Increments add up, so the current counters are a sum over the table; every
+    ``compact_every`` batches the totals so far are stored, and later sums begin
+    there.
     """
     spark = actions.sparkSession
     events = actions.dropDuplicates(["event_id"])
@@ -174,13 +176,23 @@ def counters_stream(actions: DataFrame, out_dir: str, checkpoint: str, trigger:
             counts = views.unionByName(touched).unionByName(deltas).groupBy("item_id").agg(
                 *[F.sum(c).alias(c) for c in ("views", "likes", "collects")])
             write_batch(counts, f"{out_dir}/counts", batch_id)
+            if (batch_id + 1) % compact_every == 0:
+                read_counters(spark, out_dir, batch_id).write.mode("overwrite").parquet(f"{out_dir}/totals/upto={batch_id}")
         finally:
             batch.unpersist()
 
     run_until_idle(events.writeStream.foreachBatch(step), checkpoint, trigger)
 
 
-def read_counters(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current counters: the sum of every batch's increments per article."""
-    return (read_batches(spark, f"{out_dir}/counts", COUNTS).groupBy("item_id")
-            .agg(*[F.sum(c).alias(c) for c in ("views", "likes", "collects")]))
+def read_counters(spark: SparkSession, out_dir: str, through_batch: int | None = None) -> DataFrame:
+    """Current counters per article: the latest stored totals and the increments of later batches.
+
+    With ``through_batch``, the counters as that batch leaves them.
+    """
+    counts, marks = read_batches(spark, f"{out_dir}/counts", COUNTS), compactions(spark, f"{out_dir}/totals")
+    if through_batch is not None:
+        counts, marks = counts.where(F.col("batch_id") <= through_batch), [m for m in marks if m < through_batch]
+    if marks:
+        totals = spark.read.schema(COUNTS).parquet(f"{out_dir}/totals/upto={max(marks)}")
+        counts = totals.unionByName(counts.where(F.col("batch_id") > max(marks)).drop("batch_id"))
+    return counts.groupBy("item_id").agg(*[F.sum(c).alias(c) for c in ("views", "likes", "collects")])
