@@ -32,6 +32,11 @@ def popularity_boards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read("hot_board").union(store.read("action_boards"))
 
 
+def hot_recent_board(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 hottest articles of the last 30 days, stored as table ``hot_recent_board``."""
+    return result_store(spark, tables_dir).replace("hot_recent_board", P.recent_hot_board(table(spark, tables_dir, "article_stats")))
+
+
 def live_boards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The same boards from counters recomputed from the action log."""
     counters = E.item_counters(table(spark, tables_dir, "articles"), table(spark, tables_dir, "actions"))
@@ -68,6 +73,13 @@ FROM ({HOT_SCORES_SQL})
 """
 
 
+HOT_RECENT_BOARD_SQL = f"""
+WITH h AS (SELECT * FROM ({HOT_SCORES_SQL}) WHERE ts > (SELECT max(ts) FROM article_stats) - INTERVAL 720 HOURS),
+r AS (SELECT CAST(row_number() OVER (ORDER BY hot DESC, ts DESC, item_id) AS INTEGER) AS rank, item_id, hot, ts FROM h)
+SELECT * FROM r WHERE rank <= 20
+"""
+
+
 def _boards_sql(counters: str) -> str:
     return f"""
 WITH s AS ({counters}),
