@@ -8,6 +8,8 @@ from feedrank.llm.text_arrays import rolling_prefix, substring_hashes
 
 #: Bytes of the string whose hash makes it an anchor.
 ANCHOR_BYTES = 40
+#: Starts of strings looked at together; longer texts go through in pieces, so memory does not grow with them.
+PIECE = 1 << 17
 
 
 def find_anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> dict[str, np.ndarray]:
@@ -19,6 +21,16 @@ def find_anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> dict[str
     their ``count``, how far ``ahead`` of the first start the anchor lies, the
     anchor's hash as ``key``, and the hash of the ``stretch`` they cover.
     """
+    found = []
+    for at in range(0, max(1, len(data) - length + 1), PIECE):
+        end = min(len(data), at + PIECE + length - 1)  # whole strings for every start in the piece
+        piece = _find_in_piece(data[at:end], np.clip(offsets - at, 0, end - at), length)
+        piece["start"] = piece["start"] + at
+        found.append(piece)
+    return {name: np.concatenate([piece[name] for piece in found]) for name in found[0]}
+
+
+def _find_in_piece(data: np.ndarray, offsets: np.ndarray, length: int) -> dict[str, np.ndarray]:
     starts = np.arange(max(0, len(data) - length + 1))
     text_end = np.repeat(offsets[1:], np.diff(offsets))[: len(starts)]
     inside = np.flatnonzero(starts + length <= text_end)

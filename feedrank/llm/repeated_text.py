@@ -8,6 +8,7 @@ by their suffixes, equal stretches as one.
 
 from __future__ import annotations
 
+import tempfile
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedrank.llm.anchors import find_anchors
-from feedrank.llm.suffix_sort import repeated_strings
+from feedrank.llm.suffix_sort import FileColumn, repeated_strings
 from feedrank.llm.text_arrays import repeated, row_runs, text_bytes
 from feedrank.session import materialize
 
@@ -105,17 +106,25 @@ def _cut(length: int):
 
 
 def _sort(length: int):
-    """Sort the suffixes of all stretches of a partition and return the runs of repeated strings."""
+    """Sort the suffixes of all stretches of a partition and return the runs of repeated strings.
+
+    What arrives goes straight to files, so a partition may be larger than memory.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts, columns = [], []
-        for batch in batches:
-            texts += batch.column("bytes").to_pylist()
-            columns.append([batch.column(n).to_numpy() for n in ("stretch", "ahead", "copies")])
-        if texts:
-            stretch, ahead, copies = (np.concatenate(x) for x in zip(*columns, strict=True))
-            which, first, end = repeated_strings(texts, ahead, copies > 1, length)
-            yield pa.RecordBatch.from_arrays([pa.array(stretch[which]), pa.array(first), pa.array(end)],
-                                             names=["stretch", "first", "end"])
+        with tempfile.TemporaryDirectory() as folder:
+            kinds = {"text": "u1", "size": "<i4", "stretch": "<i8", "ahead": "<i4", "several": "?"}
+            columns = {name: FileColumn(folder, kind) for name, kind in kinds.items()}
+            for batch in batches:
+                texts = batch.column("bytes").to_pylist()
+                columns["text"].append(np.frombuffer(b"".join(texts), np.uint8))
+                columns["size"].append(np.array([len(t) for t in texts]))
+                columns["stretch"].append(batch.column("stretch").to_numpy())
+                columns["ahead"].append(batch.column("ahead").to_numpy())
+                columns["several"].append(batch.column("copies").to_numpy() > 1)
+            text, size, stretch, ahead, several = (column.array() for column in columns.values())
+            for which, first, end in repeated_strings(text, size, ahead, several, length):
+                yield pa.RecordBatch.from_arrays([pa.array(stretch[which]), pa.array(first), pa.array(end)],
+                                                 names=["stretch", "first", "end"])
     return run
 
 

@@ -95,18 +95,34 @@ class SuffixQueue:
         self.size = at
 
 
-def repeated_strings(stretches: list[bytes], ahead: np.ndarray, several: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+class FileColumn:
+    """Numbers that are written to a file as they arrive and then read as one array."""
+
+    def __init__(self, folder: str, kind: str) -> None:
+        self._file, self._kind = tempfile.TemporaryFile(dir=folder), kind
+
+    def append(self, values: np.ndarray) -> None:
+        self._file.write(values.astype(self._kind).tobytes())
+
+    def array(self) -> np.ndarray:
+        self._file.flush()
+        return np.memmap(self._file, self._kind, "r") if self._file.tell() else np.zeros(0, self._kind)
+
+
+def repeated_strings(text: np.ndarray, sizes: np.ndarray, ahead: np.ndarray, several: np.ndarray,
+                     length: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Find the strings of ``length`` bytes in anchored stretches that occur more than once.
 
-    ``ahead`` is the distance of each stretch's anchor from its start, which is
-    less than ``length``, and ``several`` marks stretches that stand for more
-    than one occurrence.  Returns runs of repeated strings: the stretch, the
-    first start and the end of the starts.
+    ``text`` holds the bytes of all stretches in a row and ``sizes`` their
+    lengths.  ``ahead`` is the distance of each stretch's anchor from its start,
+    which is less than ``length``, and ``several`` marks stretches that stand
+    for more than one occurrence.  The arrays may be files.  Yields runs of
+    repeated strings: the stretches, first starts and ends of the starts.
     """
-    n, sizes = len(stretches), np.array([len(s) for s in stretches])
+    n = len(sizes)
     if not n:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    left, counts = int(ahead.max()), sizes - length + 1
+        return
+    left, begin = int(ahead.max()), 0
     with tempfile.TemporaryDirectory() as folder:
         def new(kind: str, *shape: int) -> np.ndarray:
             if n < ON_DISK:
@@ -116,9 +132,10 @@ def repeated_strings(stretches: list[bytes], ahead: np.ndarray, several: np.ndar
         columns = new("u1", left + length, n)  # one row for each distance from the anchors
         for at in range(0, n, CHUNK // 8):
             own = slice(at, min(at + CHUNK // 8, n))
-            flat = np.frombuffer(b"".join(stretches[own]), np.uint8)
+            end = begin + int(sizes[own].sum(dtype=np.int64))
+            flat, begin = text[begin:end], end
             block = np.full((len(sizes[own]), left + length), PAD, np.uint8)
-            start = np.cumsum(sizes[own]) - sizes[own]
+            start = np.cumsum(sizes[own], dtype=np.int64) - sizes[own]
             shift = np.arange(len(block)) * block.shape[1] + left - ahead[own] - start
             block.reshape(-1)[np.arange(len(flat)) + np.repeat(shift, sizes[own])] = flat
             columns[:, own] = block.T
@@ -143,13 +160,11 @@ def repeated_strings(stretches: list[bytes], ahead: np.ndarray, several: np.ndar
                 queue.keep(left - ahead < row)
                 if not queue.size:
                     break
-        found = []
         for at in range(0, n, CHUNK // 8):
             own = slice(at, min(at + CHUNK // 8, n))
             start = np.arange(left + 1)[None, :] - (left - ahead[own])[:, None]
-            hit = (marks[:, own].T | several[own, None]) & (start >= 0) & (start < counts[own, None])
+            hit = (marks[:, own].T | several[own, None]) & (start >= 0) & (start < sizes[own, None] - length + 1)
             edge = np.diff(np.pad(hit, ((0, 0), (1, 1))).astype(np.int8), axis=1)
             (which, first), (_, end) = np.nonzero(edge == 1), np.nonzero(edge == -1)
             shift = (left - ahead[own])[which]
-            found.append((which + at, first - shift, end - shift))
-        return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+            yield which + at, first - shift, end - shift
