@@ -12,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from feedrank.llm.text_arrays import row_runs
+from feedrank.llm.text_arrays import returns_memory, row_runs
 from feedrank.llm.tokens import encoder
 
 #: Penalties, in tokens of padding, for a cut between the sentences of a document and for one inside a sentence.
@@ -107,6 +107,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, longest: in
     schema = T.StructType([docs.schema["doc_id"]] + [T.StructField(n, T.LongType()) for n in (
         "start", "length", "doc_tokens", "sequence_id", "offset")] + [T.StructField("ids", T.BinaryType())])
 
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = encoder(tokenizer, end_id)
         sequence, waiting = TaskContext.get().partitionId() << 36, None

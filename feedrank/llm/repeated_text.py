@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from feedrank.llm.anchors import find_anchors
 from feedrank.llm.suffix_sort import FileColumn, repeated_strings
-from feedrank.llm.text_arrays import repeated, row_runs, text_bytes
+from feedrank.llm.text_arrays import repeated, returns_memory, row_runs, text_bytes
 from feedrank.session import materialize
 
 #: Anchors gathered by a task before it hands them on, and the bytes of spans that may be broadcast.
@@ -41,6 +41,7 @@ def _anchor_index(docs: DataFrame, length: int, buckets: int) -> DataFrame:
         packed = [[x.tobytes() for x in np.split(of[k][order].astype(kind), cuts[1:])] for k, kind in _FIELDS.items()]
         return pa.RecordBatch.from_arrays([pa.array(bucket[cuts]), *(pa.array(p, pa.binary()) for p in packed)], names=names)
 
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, count = [], 0
         for batch in batches:
@@ -91,6 +92,7 @@ def _pack_places(table: pa.Table) -> pa.Table:
 
 def _cut(length: int):
     """Cut the stretches at the given places out of the texts."""
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in row_runs(batch):
@@ -110,6 +112,7 @@ def _sort(length: int):
 
     What arrives goes straight to files, so a partition may be larger than memory.
     """
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with tempfile.TemporaryDirectory() as folder:
             kinds = {"text": "u1", "size": "<i4", "stretch": "<i8", "ahead": "<i4", "several": "?"}

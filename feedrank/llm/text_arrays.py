@@ -7,7 +7,9 @@ batch size; only a single text longer than the bound makes a larger run.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +52,20 @@ def row_runs(batch: pa.RecordBatch, column: str = "text", run_bytes: int = RUN_B
         at = end
 
 
+def returns_memory(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """Hand freed memory back to the system when a task ends: Spark keeps its Python worker for the stages that follow."""
+    @wraps(run)
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from run(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only in the GNU C library
+            if trim:
+                trim(0)
+    return task
+
+
 def add_text_columns(docs: DataFrame, compute: Callable[[pa.Array], list], fields: StructType,
                      keep: list[str] | None = None) -> DataFrame:
     """Add columns that ``compute`` derives from runs of the ``text`` column.
@@ -61,6 +77,7 @@ def add_text_columns(docs: DataFrame, compute: Callable[[pa.Array], list], field
     schema = StructType([docs.schema[c] for c in kept] + list(fields))
     read = list(dict.fromkeys([*kept, "text"]))
 
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in row_runs(batch):
