@@ -6,7 +6,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -180,3 +180,81 @@ def dense_cosine_join(vectors: DataFrame, features: str = "features", min_score:
     floor = min_score - 10.0 ** -SCORE_PLACES
     half = copies.groupBy("dim", "lo", "hi").applyInPandas(_block_pair_edges(floor, top_k), _EDGE_SCHEMA)
     return _rank_edges(_mirror(half), min_score, top_k, ranked)
+
+
+def depth_for(needed: Column) -> Column:
+    """``needed`` rounded up to a power of two, so that rows with similar needs share one pass."""
+    return F.pow(F.lit(2), F.ceil(F.log2(needed))).cast("int")
+
+
+def _unit_vectors(vectors: DataFrame, features: str) -> DataFrame:
+    """(item_id, dim, unit): valid vectors divided by their norm."""
+    norm = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x * x))
+    return (valid_vectors(vectors, features).withColumn("_norm", norm)
+            .select("item_id", "dim", F.transform("features", lambda x: x / F.col("_norm")).alias("unit")))
+
+
+def _best_in_block(floor: float, rows_at_once: int):
+    """For each asking vector, its ``depth`` best partners in one block of vectors; ties at the cut stay."""
+    margin = 10.0 ** -SCORE_PLACES
+
+    def compute(key: tuple, asking: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(asking) and len(block):
+            partners, ids = np.vstack(block["vector"].to_numpy()).T, block["id"].to_numpy()
+            for depth, same in asking.groupby("depth"):
+                for at in range(0, len(same), rows_at_once):
+                    own = same.iloc[at: at + rows_at_once]
+                    scores = np.vstack(own["vector"].to_numpy()) @ partners
+                    scores[scores <= floor] = -np.inf
+                    keep = np.isfinite(scores)
+                    if depth < len(ids):
+                        keep &= scores >= np.partition(scores, -depth, axis=1)[:, -depth, None] - margin
+                    row, column = np.nonzero(keep)
+                    found.append(pd.DataFrame({"id": own["id"].to_numpy()[row], "depth": depth, "partner": ids[column],
+                                               "score": scores[row, column]}))
+        return pd.concat(found) if found else pd.DataFrame({"id": [], "depth": [], "partner": [], "score": []})
+    return compute
+
+
+def best_partners(asking: DataFrame, partners: DataFrame, floor: float, block_size: int = 8192) -> DataFrame:
+    """The partners with the highest dot product above ``floor``: (id, depth, partner, score).
+
+    ``asking`` holds (id, depth, vector) and ``partners`` (id, vector); each
+    asking row gets at least its ``depth`` best partners.  Both sides are dealt
+    into blocks.  Each pair of blocks is one group, scored a few rows at a time,
+    that hands on about ``depth`` partners of each row, however many there are.
+    """
+    asking, partners = materialize(asking, "asking_vectors"), materialize(partners, "partner_vectors")
+    n_parts, n_blocks = (max(1, math.ceil(frame.count() / block_size)) for frame in (asking, partners))
+    deal = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    dim = F.size("vector").alias("dim")
+    left = asking.withColumn("part", deal(n_parts)).withColumn("block", every(n_blocks)).groupBy(dim, "part", "block")
+    right = partners.withColumn("block", deal(n_blocks)).withColumn("part", every(n_parts)).groupBy(dim, "part", "block")
+    return left.cogroup(right).applyInPandas(_best_in_block(floor, 256), "id long, depth int, partner long, score double")
+
+
+def nearest_vectors(vectors: DataFrame, wanted: DataFrame, features: str = "features", min_score: float = 0.4,
+                    block_size: int = 8192) -> DataFrame:
+    """The best neighbours, by cosine above ``min_score``, of the ``wanted`` vectors alone.
+
+    ``wanted`` holds distinct (item_id, depth); each gets its ``depth`` best
+    neighbours as (item_id, depth, rec_id, score), rounded, ties by smaller rec_id.
+    """
+    units = _unit_vectors(vectors, features).select(F.col("item_id").alias("id"), F.col("unit").alias("vector"))
+    asking = wanted.select(F.col("item_id").alias("id"), (F.col("depth") + 1).alias("depth")).join(units, "id")  # one more: itself
+    found = (best_partners(asking, units, min_score - 10.0 ** -SCORE_PLACES, block_size).filter("id != partner")
+             .select(F.col("id").alias("item_id"), (F.col("depth") - 1).alias("depth"), F.col("partner").alias("rec_id"),
+                     F.round("score", SCORE_PLACES).alias("score")).filter(F.col("score") > min_score))
+    best = Window.partitionBy("item_id", "depth").orderBy(F.col("score").desc(), F.col("rec_id").asc())
+    return found.withColumn("_place", F.row_number().over(best)).filter(F.col("_place") <= F.col("depth")).drop("_place")
+
+
+def pair_cosines(pairs: DataFrame, vectors: DataFrame, a: str, b: str, features: str = "features") -> DataFrame:
+    """``pairs`` with ``sim``, the rounded cosine of the vectors of items ``a`` and ``b``; pairs without one drop out."""
+    units = _unit_vectors(vectors, features)
+    side = lambda name, to: units.select(F.col("item_id").alias(name), F.col("unit").alias(to), F.col("dim").alias(f"{to}_dim"))
+    dot = F.aggregate(F.zip_with("_a", "_b", lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+    return (pairs.join(side(a, "_a"), a).join(side(b, "_b"), b).filter("_a_dim = _b_dim")
+            .withColumn("sim", F.round(dot, SCORE_PLACES)).drop("_a", "_b", "_a_dim", "_b_dim"))

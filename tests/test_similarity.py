@@ -2,14 +2,16 @@
 
 import math
 import random
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from feedrank.operators import content as C
+from feedrank.operators import realtime as RT
 from feedrank.operators.ranking import global_rank
-from feedrank.operators.similarity import dense_cosine_join, sparse_cosine_join
+from feedrank.operators.similarity import dense_cosine_join, nearest_vectors, sparse_cosine_join
 
 
 def brute_dense(vectors, min_score):
@@ -131,3 +133,20 @@ def test_dense_top_k_is_exact(spark, block_size):
     full = dense_cosine_join(df, block_size=block_size).filter("rank <= 3").collect()
     capped = dense_cosine_join(df, block_size=block_size, top_k=3).collect()
     assert sorted(full) == sorted(capped)
+
+
+def test_lists_from_vectors_equal_those_from_the_whole_graph(spark, data_root, monkeypatch):
+    """Also for a reader who has seen most articles, and when vectors are dealt into several blocks."""
+    rng = np.random.default_rng(3)
+    items = [r.item_id for r in spark.read.parquet(f"{data_root}/odd/articles.parquet").select("item_id").distinct().collect()]
+    rows = [(i, rng.normal(size=4).round(1).tolist()) for i in items] + [(-1, [0.0] * 4), (-2, None), (-3, [1.0, 2.0])]
+    vectors = spark.createDataFrame(rows, "item_id long, features array<double>")
+    ratings = spark.read.parquet(f"{data_root}/odd/ratings.parquet")
+    valid = RT.valid_messages(spark.read.parquet(f"{data_root}/odd/rating_messages.parquet"))
+    reader = valid.first().user_id
+    ratings = ratings.select("user_id", "item_id").union(spark.createDataFrame([(reader, i) for i in items[: len(items) * 2 // 3]], "u long, i long"))
+    want = {(r.user_id, r.rank): (r.rec_id, r.score) for r in RT.realtime_recs(valid, ratings, dense_cosine_join(vectors, ranked=False)).collect()}
+    monkeypatch.setattr(RT, "nearest_vectors", partial(nearest_vectors, block_size=50))
+    got = {(r.user_id, r.rank): (r.rec_id, r.score) for r in RT.realtime_recs_by_vectors(valid, ratings, vectors).collect()}
+    assert got.keys() == want.keys() and len(want) > 20
+    assert all(got[k][0] == want[k][0] and abs(got[k][1] - want[k][1]) < 1e-5 for k in want)
