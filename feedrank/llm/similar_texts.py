@@ -25,8 +25,8 @@ from feedrank.llm.text_arrays import LOWER, mix, returns_memory, rolling_prefix,
 from feedrank.session import materialize
 
 WORDS, PERCENT = 5, 80
-#: Documents from which common n-grams are learned; they steer the cost of the index, never its results.
-SAMPLE = 6000
+#: N-grams that are counted at once, and common ones that the index leaves out.
+COUNTED, MOST_COMMON = 1 << 21, 100_000
 #: Ratio of the largest set sizes of neighbouring bands.
 BAND = 1.6
 #: Index entries and documents that a task gathers before it hands them on.
@@ -140,20 +140,35 @@ def _least_reached(keys: np.ndarray, names: np.ndarray) -> tuple[np.ndarray, np.
     return members[joined], members[least[joined]]
 
 
-def common_shingles(docs: DataFrame, n_docs: int, words: int = WORDS, sample: int = SAMPLE) -> np.ndarray:
-    """Hashes of n-grams that occur in three or more of about ``sample`` of ``n_docs`` documents; the most frequent 100,000 at most."""
-    share = min(1.0, sample / max(1, n_docs))
+def common_shingles(docs: DataFrame, words: int = WORDS) -> np.ndarray:
+    """Hashes of the n-grams that occur most often, ``MOST_COMMON`` at most.
 
+    All documents are counted, a run of them at a time; n-grams that occur
+    once or twice in a run are left out of its counts.
+    """
     @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, size = [], 0
+
+        def frequent() -> pa.RecordBatch:
+            hashes = np.sort(np.concatenate(found))
+            first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)])
+            counts = np.diff(first, append=len(hashes))
+            shingles = hashes[first[counts > 2]].view(np.int64)
+            return pa.RecordBatch.from_arrays([pa.array(shingles), pa.array(counts[counts > 2])], names=["shingle", "count"])
+
         for batch in batches:
             for part in row_runs(batch, run_bytes=HASH_BYTES):
-                hashes = np.concatenate(shingle_sets(part.column("text"), words)).astype(np.uint64)
-                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64))], names=["shingle"])
-
-    chosen = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30))).select("text")
-    counts = chosen.mapInArrow(run, "shingle long").groupBy("shingle").count().where("count > 2")
-    found = counts.orderBy(F.desc("count"), "shingle").limit(100_000).toArrow().column("shingle").to_numpy()
+                found.append(np.concatenate(shingle_sets(part.column("text"), words)).astype(np.uint64))
+                size += len(found[-1])
+                if size >= COUNTED:
+                    yield frequent()
+                    found, size = [], 0
+        if found:
+            yield frequent()
+
+    counts = docs.select("text").mapInArrow(run, "shingle long, count long").groupBy("shingle").agg(F.sum("count").alias("count"))
+    found = counts.orderBy(F.desc("count"), "shingle").limit(MOST_COMMON).toArrow().column("shingle").to_numpy()
     return np.sort(found.view(np.uint64))
 
 
@@ -305,9 +320,9 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     an n-gram count as one; null texts and texts without words link with
     nothing.  Equal sets are indexed and compared as one.
     """
-    n_docs, n_bytes = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    n_bytes = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     buckets = 1 + n_bytes // BUCKET_BYTES
-    index = materialize(_index(docs, words, percent, buckets, common_shingles(docs, n_docs, words)), "shingle_index")
+    index = materialize(_index(docs, words, percent, buckets, common_shingles(docs, words)), "shingle_index")
     sets = (index.where("bucket = -2").select("flush", F.posexplode(F.arrays_zip("doc_ids", "sizes", "sets")).alias("row", "doc"))
             .select((F.col("flush") * FLUSH_DOCS + F.col("row")).alias("name"), F.col("doc.doc_ids").alias("doc_id"),
                     F.col("doc.sizes").cast("long").alias("n_shingles"), F.col("doc.sets").alias("set")))

@@ -85,6 +85,15 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == want and len({c for _, c in want.values()}) > 2
 
 
+def test_common_shingles_are_counted_in_all_documents(spark):
+    """Each passage is in four neighbouring documents out of 9000; all passages are found."""
+    passages = [" ".join(words(500 + k, 5, 10**9)) for k in range(40)]
+    texts = [passages[k // 4] if k < 160 else f"only{k}" for k in range(9000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    want = np.unique(np.concatenate(similar_texts.shingle_sets(pa.array(passages))))
+    assert similar_texts.common_shingles(docs).tolist() == want.tolist()
+
+
 def without_repeats(texts, length):
     data = {k: (t or "").encode() for k, t in texts.items()}
     seen = {}
