@@ -4,8 +4,12 @@ Two sets of sizes up to n with a similarity of t or more differ in at most
 H = 2 n (1 - t) / (1 + t) hashes.  If the universe of hashes is split into more
 segments than H, such sets agree in a whole segment; if a segment may also be
 matched after deleting one hash, it counts for two.  So sets are indexed by the
-content of their segments, sets that share an entry are candidates, and only
-those are compared.
+content of their segments, and sets that share an entry are candidates.
+
+Each set also has a sketch: for every remainder of its hashes, whether an odd
+number of them has it.  Sketches differ in no more places than the sets do, so
+candidates whose sketches differ too much are no partners.  Only the texts of
+the others are compared.
 """
 
 from __future__ import annotations
@@ -37,6 +41,8 @@ BLOCK, BLOCK_SHINGLES, COLUMNS = 1000, 1 << 20, 2048
 HASH_BYTES = 1 << 18
 #: Bytes of text whose index entries make one bucket.
 BUCKET_BYTES = 32 << 20
+#: Candidates whose sketches are compared in one group of rows.
+SKETCHES = 1 << 17
 
 
 def shingle_sets(column: pa.Array, words: int = WORDS) -> list[np.ndarray]:
@@ -118,26 +124,29 @@ def index_entries(hashes: np.ndarray, common: np.ndarray, percent: int = PERCENT
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
-def _least_reached(keys: np.ndarray, names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Join names that share a key, directly or through others: each joined name and the least one of its group.
+def sketch(hashes: np.ndarray) -> bytes:
+    """One bit for each remainder of the hashes: whether an odd number has it.  There are two to four times as many bits as hashes."""
+    size = 1 << max(6, int(2 * len(hashes) - 1).bit_length())
+    odd = np.bincount((hashes & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
-    ``keys`` are in ascending order.  The least names themselves are left out.
-    """
-    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
-    sizes = np.diff(first, append=len(keys))
-    names = names[np.repeat(sizes > 1, sizes)]
-    sizes = sizes[sizes > 1]
-    members, place = np.unique(names, return_inverse=True)
-    least = np.arange(len(members))
-    while len(sizes):
-        before = least.copy()
-        low = np.minimum.reduceat(least[place], np.cumsum(sizes) - sizes)
-        np.minimum.at(least, place, np.repeat(low, sizes))
-        least = least[least]
-        if (least == before).all():
-            break
-    joined = least < np.arange(len(members))
-    return members[joined], members[least[joined]]
+
+def near_sets(sketches: list[bytes], sizes: np.ndarray, percent: int = PERCENT) -> list[tuple[int, int]]:
+    """Pairs that join all sets which may be similar by their sketches, directly or through others."""
+    width = min(len(s) for s in sketches)
+    # a longer sketch becomes a shorter one when its parts are laid over each other
+    bits = np.stack([np.bitwise_xor.reduce(np.frombuffer(s, np.uint64).reshape(-1, width // 8), axis=0) for s in sketches])
+    pairs, left, reached = [], np.arange(len(sketches)), []
+    while len(left):
+        if not reached:
+            reached, left = [left[0]], left[1:]
+        at = reached.pop()
+        differ = np.bitwise_count(bits[left] ^ bits[at]).sum(axis=1, dtype=np.int64)
+        near = (100 + percent) * differ <= (100 - percent) * (sizes[left] + sizes[at])
+        pairs += [(at, k) for k in left[near]]
+        reached += list(left[near])
+        left = left[~near]
+    return pairs
 
 
 def common_shingles(docs: DataFrame, words: int = WORDS) -> np.ndarray:
@@ -173,50 +182,51 @@ def common_shingles(docs: DataFrame, words: int = WORDS) -> np.ndarray:
 
 
 def _index(docs: DataFrame, words: int, percent: int, buckets: int, common: np.ndarray) -> DataFrame:
-    """Index all documents.  Three kinds of rows, told apart by ``bucket``:
+    """Index all documents.  Two kinds of rows, told apart by ``bucket``:
 
     from 0 on, entries of one bucket (``keys``, 5 bytes each, and the ``rows``
-    of their sets); -1, pairs of sets in ``keys`` and ``rows`` that share an
-    entry within the task; -2, the documents themselves.  A set's name is
-    ``flush`` * 2^16 + its row.
+    of their sets); -1, the documents themselves.  A set's name is ``flush`` *
+    2^16 + its row.  Of equal sets in a flush, the first has entries and a sketch.
     """
-    schema = "flush long, bucket int, keys binary, rows binary, doc_ids array<long>, sizes array<int>, sets array<long>"
+    schema = ("flush long, bucket int, keys binary, rows binary, doc_ids array<long>, sizes array<int>, sets array<long>, "
+              "sketches array<binary>")
 
     @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        flush, ids, sizes, sets, entries, count = TaskContext.get().partitionId() << 20, [], [], [], [], 0
-        pack = lambda x: x.astype("<u2").tobytes()
+        flush, ids, sizes, sets, sketches, entries, count = TaskContext.get().partitionId() << 20, [], [], [], [], [], 0
+        known = set()
 
         def rows() -> pa.RecordBatch:
             keys = np.concatenate(entries)
             owner = np.repeat(np.arange(len(entries)), [len(e) for e in entries])
             order = np.lexsort((keys, keys % np.uint64(buckets)))
             keys, owner = keys[order], owner[order]
-            joined, least = _least_reached(keys, owner)
-            new = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
-            keys, owner = keys[new], owner[new]
             bucket = (keys % np.uint64(buckets)).astype(np.int64)
             cuts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))[: len(keys)]
             short = (keys >> np.uint64(24)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5]
-            out = [{"bucket": -2, "doc_ids": ids, "sizes": sizes, "sets": sets},
-                   {"bucket": -1, "keys": pack(least), "rows": pack(joined)}]
-            out += [{"bucket": int(bucket[a]), "keys": short[a:b].tobytes(), "rows": pack(owner[a:b])}
+            out = [{"bucket": -1, "doc_ids": ids, "sizes": sizes, "sets": sets, "sketches": sketches}]
+            out += [{"bucket": int(bucket[a]), "keys": short[a:b].tobytes(), "rows": owner[a:b].astype("<u2").tobytes()}
                     for a, b in zip(cuts, [*cuts[1:], len(keys)], strict=True)]
             return pa.RecordBatch.from_pylist([{"flush": flush, **x} for x in out], schema=arrow)
 
         arrow = pa.schema([("flush", pa.int64()), ("bucket", pa.int32()), ("keys", pa.binary()), ("rows", pa.binary()),
-                           ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int32())), ("sets", pa.list_(pa.int64()))])
+                           ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int32())), ("sets", pa.list_(pa.int64())),
+                           ("sketches", pa.list_(pa.binary()))])
         for batch in batches:
             for part in row_runs(batch, run_bytes=HASH_BYTES):
                 for doc_id, hashes in zip(part.column("doc_id").to_pylist(), shingle_sets(part.column("text"), words), strict=True):
                     ids.append(doc_id)
                     sizes.append(len(hashes))
                     sets.append(int(mix(hashes).sum().astype(np.int64)) if len(hashes) else None)
-                    entries.append(index_entries(hashes, common, percent) if len(hashes) else np.zeros(0, np.uint64))
+                    new = len(hashes) > 0 and (sets[-1], len(hashes)) not in known
+                    known.add((sets[-1], len(hashes)))
+                    sketches.append(sketch(hashes) if new else None)
+                    entries.append(np.unique(index_entries(hashes, common, percent)) if new else np.zeros(0, np.uint64))
                     count += len(entries[-1])
                     if count >= FLUSH_ENTRIES or len(ids) == FLUSH_DOCS:
                         yield rows()
-                        flush, ids, sizes, sets, entries, count = flush + 1, [], [], [], [], 0
+                        flush, ids, sizes, sets, sketches, entries, count = flush + 1, [], [], [], [], [], 0
+                        known.clear()
         if ids:
             yield rows()
 
@@ -232,23 +242,23 @@ def _names(table: pa.Table, column: str) -> np.ndarray:
     return np.concatenate([(f << 16) + r for f, r in zip(table.column("flush").to_pylist(), rows, strict=True)])
 
 
-def _pairs_within_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Unpack the pairs that tasks found while they built the index."""
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        if table.num_rows:
-            yield from _pairs(_names(table, "keys"), _names(table, "rows")).to_batches()
-
-
 def _shared_entries(table: pa.Table) -> pa.Table:
-    """Join the sets of a bucket that share an entry into groups, and pair each set with the least one of its group."""
+    """The sets of a bucket that share an entry: (entry, name).  Entries with the same sets count as one."""
     short = np.frombuffer(b"".join(table.column("keys").to_pylist()), np.uint8).reshape(-1, 5)
     keys = np.zeros((len(short), 8), np.uint8)
     keys[:, :5] = short
     keys, names = keys.view("<u8")[:, 0], _names(table, "rows")
-    order = np.lexsort((names, keys))
-    names, least = _least_reached(keys[order], names[order])
-    return _pairs(least, names)
+    order = np.argsort(keys)
+    keys, names = keys[order], names[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    sizes = np.diff(first, append=len(keys))
+    names, sizes = names[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
+    if not len(sizes):
+        return pa.table({"entry": pa.array([], pa.int64()), "name": pa.array([], pa.int64())})
+    entries = np.add.reduceat(mix(names.astype(np.uint64)), np.cumsum(sizes) - sizes)
+    new = np.zeros(len(sizes), bool)
+    new[np.unique(entries, return_index=True)[1]] = True
+    return pa.table({"entry": np.repeat(entries[new], sizes[new]).view(np.int64), "name": names[np.repeat(new, sizes)]})
 
 
 def linked(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
@@ -323,20 +333,33 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     n_bytes = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     buckets = 1 + n_bytes // BUCKET_BYTES
     index = materialize(_index(docs, words, percent, buckets, common_shingles(docs, words)), "shingle_index")
-    sets = (index.where("bucket = -2").select("flush", F.posexplode(F.arrays_zip("doc_ids", "sizes", "sets")).alias("row", "doc"))
+    sets = (index.where("bucket = -1").select("flush", F.posexplode(F.arrays_zip("doc_ids", "sizes", "sets", "sketches")).alias("row", "doc"))
             .select((F.col("flush") * FLUSH_DOCS + F.col("row")).alias("name"), F.col("doc.doc_ids").alias("doc_id"),
-                    F.col("doc.sizes").cast("long").alias("n_shingles"), F.col("doc.sets").alias("set")))
-    first = sets.where("set is not null").groupBy("set", "n_shingles").agg(F.min("doc_id").alias("first"))
-    sets = materialize(sets.join(first, ["set", "n_shingles"], "left"), "shingle_sets")
-
-    local = index.where("bucket = -1").select("flush", "keys", "rows")
-    across = index.where("bucket >= 0").groupBy("bucket").applyInArrow(_shared_entries, "a long, b long")
-    within = local.mapInArrow(_pairs_within_tasks, "a long, b long")
-    names = sized(sets.select("name", "first"))
-    near = (across.union(within).distinct().join(names.select(F.col("name").alias("a"), F.col("first").alias("x")), "a")
-            .join(names.select(F.col("name").alias("b"), F.col("first").alias("y")), "b")
-            .where("x != y").select(F.col("x").alias("a"), F.col("y").alias("b")))
-    found = materialize(connected_components(near), "candidates")
+                    F.col("doc.sizes").cast("long").alias("n_shingles"), F.col("doc.sets").alias("set"), F.col("doc.sketches").alias("sketch")))
+    # equal sets are known by the smallest id among them, and by the name of one that has a sketch
+    first = sets.where("set is not null").groupBy("set", "n_shingles").agg(
+        F.min("doc_id").alias("first"), F.min(F.when(F.col("sketch").isNotNull(), F.col("name"))).alias("one"))
+    sketches = sets.where("sketch is not null").select(F.col("name").alias("one"), "sketch")
+    sets = materialize(sets.drop("sketch").join(first, ["set", "n_shingles"], "left"), "shingle_sets")
+
+    across = index.where("bucket >= 0").select("bucket", "flush", "keys", "rows").groupBy("bucket").applyInArrow(
+        _shared_entries, "entry long, name long")
+    names = sized(sets.where("first is not null").select("name", "first", "one", "n_shingles"))
+    members = materialize(across.distinct().join(names, "name").select("entry", "first", "one", "n_shingles").distinct(), "candidates")
+
+    def compare_sketches(table: pa.Table) -> pa.Table:
+        table = table.sort_by("entry")
+        entries, ids, sizes = (table.column(c).to_numpy() for c in ("entry", "first", "n_shingles"))
+        cuts = np.flatnonzero(np.append(True, entries[1:] != entries[:-1]))
+        bits, pairs = table.column("sketch").to_pylist(), set()
+        for a, b in zip(cuts, [*cuts[1:], len(ids)], strict=True):
+            if b - a > 1:
+                pairs.update((ids[a + i], ids[a + j]) for i, j in near_sets(bits[a:b], sizes[a:b], percent))
+        return _pairs(*np.array(sorted(pairs), np.int64).reshape(-1, 2).T)
+
+    deal = F.pmod("entry", F.lit(1 + members.count() // SKETCHES)).alias("deal")
+    near = members.join(sketches, "one").groupBy(deal).applyInArrow(compare_sketches, "a long, b long")
+    found = materialize(connected_components(near), "near_sets")
 
     sizes = sets.where("doc_id = first").groupBy(F.col("doc_id").alias("id")).agg(F.max("n_shingles").alias("n"))
     cells = sized(materialize(_cells(found.join(sizes, "id"), percent), "cells"))

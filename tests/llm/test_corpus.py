@@ -94,6 +94,29 @@ def test_common_shingles_are_counted_in_all_documents(spark):
     assert similar_texts.common_shingles(docs).tolist() == want.tolist()
 
 
+def test_texts_that_share_a_part_are_not_compared(spark, monkeypatch):
+    """Each text shares a third with the next one; only the last two are similar."""
+    compared, cells = [], similar_texts._cells
+    monkeypatch.setattr(similar_texts, "_cells", lambda found, percent: compared.append(found.count()) or cells(found, percent))
+    parts = [words(700 + k, 100, 10**9) for k in range(122)]
+    texts = [" ".join(parts[k] + parts[k + 1][:50]) for k in range(121)]
+    rows = list(enumerate([*texts, texts[-1] + " end"]))
+    got = similar_groups(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == groups_by_hand(dict(rows))
+    assert compared == [2]
+
+
+def test_sketches_keep_every_similar_pair():
+    rng = np.random.default_rng(5)
+    for size in (1, 5, 60, 700, 5000):
+        base = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64))
+        for inside in (0.8, 0.9, 1.0):
+            part = base[: int(np.ceil(inside * len(base)))]
+            sets = [base, part]
+            found = similar_texts.near_sets([similar_texts.sketch(x) for x in sets], np.array([len(x) for x in sets]))
+            assert found == [(0, 1)]
+
+
 def without_repeats(texts, length):
     data = {k: (t or "").encode() for k, t in texts.items()}
     seen = {}
