@@ -13,12 +13,13 @@ import os
 import re
 from array import array
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Pieces remembered by a worker; beyond that it starts anew.
-MAX_PIECES = 900_000
+#: Pieces remembered by a worker; beyond that it forgets all but the first ones, which hold most of the frequent words.
+MAX_PIECES, FIRST_PIECES = 500_000, 300_000
 
 #: Split pattern of the vocabularies that lower-case words and drop white space.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -65,12 +66,17 @@ class Encoder:
         self.ends_sentence = np.zeros(max(vocabulary.values()) + 2, bool)  # ids whose text ends like a sentence or line
         self.ends_sentence[[i for t, i in vocabulary.items() if t.removesuffix("</w>")[-1:] in (".", "!", "?", "Ċ", "\n")]] = True
         self.marks: dict[str, list[int]] = {}
-        self._clear()
-
-    def _clear(self) -> None:
         self.codes = _Codes(self)
         self.ids, self.ends = array("I", [self.end_id]), array("q", [0, 1])  # code 0 is the end of a text
 
+    def _forget(self) -> None:
+        """Keep the first pieces only; their codes ascend in the order in which they were added."""
+        first = list(islice(self.codes.items(), FIRST_PIECES))
+        self.codes = _Codes(self)
+        self.codes.update(first)
+        self.ends = self.ends[: len(first) + 2]
+        self.ids = self.ids[: self.ends[-1]]
+
     def _add(self, piece: str) -> int:
         """Encode a new piece.  With spaced vocabularies a piece stands for itself after a space, " x" for a leading x."""
         text = piece if self.words else piece[1:] if piece[:1] == " " else " " + piece
@@ -114,7 +120,7 @@ class Encoder:
             found = [[*self.tokenizer.encode(t or "", add_special_tokens=False).ids, self.end_id] for t in texts]
             return np.concatenate([np.array(x, np.uint32) for x in found]), np.array([len(x) for x in found])
         if len(self.codes) > MAX_PIECES:
-            self._clear()
+            self._forget()
         code, codes = self.codes.__getitem__, []
         for text in texts:
             pieces = self._pieces(text or "")

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from feedrank.llm import anchors, crf, similar_texts, suffix_sort
+from feedrank.llm import anchors, crf, similar_texts, suffix_sort, tokens
 from feedrank.llm.anchors import find_anchors
 from feedrank.llm.language import fit_languages, language_spans, predict_language
 from feedrank.llm.leaked_items import find_leaked_items
@@ -328,3 +328,17 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert similar_groups(none).count() == remove_repeated_text(none).count() == judge_repetition(none).count() == 0
     assert pack_documents(none, f"{VOCABULARIES}/byte_bpe_50k.json").count() == 0
+
+
+def test_encoder_forgets_rare_pieces_only(monkeypatch):
+    """Ids stay those of the library, and the frequent words, which come first, are not encoded again."""
+    monkeypatch.setattr(tokens, "MAX_PIECES", 40)
+    monkeypatch.setattr(tokens, "FIRST_PIECES", 20)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    coder = tokens.Encoder(path, 1)
+    for k in range(12):
+        texts = ["the cat sat on the mat.", f"word{k} " + " ".join(f"x{k}y{n}" for n in range(15)), None]
+        ids, sizes = coder.encode(texts)
+        want = [[*coder.tokenizer.encode(t or "", add_special_tokens=False).ids, 1] for t in texts]
+        assert ids.tolist() == sum(want, []) and sizes.tolist() == [len(x) for x in want]
+        assert len(coder.codes) <= 60 and coder.codes["cat"] < 20
