@@ -5,13 +5,14 @@ import random
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from feedrank.operators import content as C
 from feedrank.operators import realtime as RT
 from feedrank.operators.ranking import global_rank
-from feedrank.operators.similarity import dense_cosine_join, nearest_vectors, sparse_cosine_join
+from feedrank.operators.similarity import TermGraph, _best_by_terms, dense_cosine_join, nearest_vectors, sparse_cosine_join
 
 
 def brute_dense(vectors, min_score):
@@ -150,3 +151,37 @@ def test_lists_from_vectors_equal_those_from_the_whole_graph(spark, data_root, m
     got = {(r.user_id, r.rank): (r.rec_id, r.score) for r in RT.realtime_recs_by_vectors(valid, ratings, vectors).collect()}
     assert got.keys() == want.keys() and len(want) > 20
     assert all(got[k][0] == want[k][0] and abs(got[k][1] - want[k][1]) < 1e-5 for k in want)
+
+
+def test_sparse_join_deals_vectors_into_blocks(spark):
+    rnd = random.Random(11)
+    postings = [(i, t, rnd.random()) for i in range(80) for t in {min(int(rnd.expovariate(0.3)), 12) for _ in range(4)}]
+    df = spark.createDataFrame(postings, "item_id long, term int, weight double")
+    vectors = {i: [0.0] * 13 for i in range(80)}
+    for i, t, w in postings:
+        vectors[i][t] = w
+    rows = sparse_cosine_join(df, block_size=16).collect()
+    assert {(r["item_id"], r["rec_id"]): r["score"] for r in rows} == pytest.approx(brute_dense(vectors, 0.4))
+    ranked_ok(rows)
+
+
+def test_looked_up_edges_stay_few_among_equal_articles():
+    """300 articles with the same keywords have 89,700 edges; each asking article hands on only its best ones."""
+    block = pd.DataFrame({"item_id": np.arange(300), "term": 1, "u": 1.0})
+    got = _best_by_terms(0.4)((), block.assign(depth=5), block)
+    assert got.groupby("item_id").size().eq(5).all() and len(got) == 1500
+    assert got[got.item_id == 2].rec_id.tolist() == [0, 1, 3, 4, 5]
+
+
+def test_lists_from_looked_up_content_edges_equal_those_from_all_edges(spark, data_root, monkeypatch):
+    """Also for a reader who has seen most articles, and when articles are dealt into several blocks."""
+    articles, ratings, messages = (spark.read.parquet(f"{data_root}/odd/{t}.parquet") for t in ("articles", "ratings", "rating_messages"))
+    valid = RT.valid_messages(messages)
+    reader = valid.first().user_id
+    seen = articles.select(F.lit(reader).alias("user_id"), "item_id").filter("item_id % 3 > 0")
+    ratings = ratings.select("user_id", "item_id").union(seen)
+    nearest = TermGraph.nearest
+    monkeypatch.setattr(TermGraph, "nearest", lambda graph, wanted: nearest(graph, wanted, block_size=50))
+    want = {(r.user_id, r.rank): (r.rec_id, r.score) for r in RT.realtime_recs(valid, ratings, C.content_neighbours(articles, ranked=False)).collect()}
+    got = {(r.user_id, r.rank): (r.rec_id, r.score) for r in RT.realtime_recs(valid, ratings, C.content_graph(articles)).collect()}
+    assert got == want and want
