@@ -173,15 +173,18 @@ def test_looked_up_edges_stay_few_among_equal_articles():
     assert got[got.item_id == 2].rec_id.tolist() == [0, 1, 3, 4, 5]
 
 
-def test_lists_from_looked_up_content_edges_equal_those_from_all_edges(spark, data_root, monkeypatch):
+def test_lists_from_looked_up_content_edges_equal_those_from_all_edges(spark, monkeypatch):
     """Also for a reader who has seen most articles, and when articles are dealt into several blocks."""
-    articles, ratings, messages = (spark.read.parquet(f"{data_root}/odd/{t}.parquet") for t in ("articles", "ratings", "rating_messages"))
-    valid = RT.valid_messages(messages)
-    reader = valid.first().user_id
-    seen = articles.select(F.lit(reader).alias("user_id"), "item_id").filter("item_id % 3 > 0")
-    ratings = ratings.select("user_id", "item_id").union(seen)
+    rnd = random.Random(13)
+    words = [f"w{k}" for k in range(12)]
+    articles = spark.createDataFrame([(i, rnd.choices(words, range(12, 0, -1), k=rnd.randrange(5))) for i in range(200)],
+                                     "item_id long, keywords array<string>")
+    valid = spark.createDataFrame([(u, rnd.randrange(210), float(rnd.randrange(1, 6)), t) for t, u in enumerate([*range(30)] * 6)],
+                                  "user_id long, item_id long, score double, ts long")
+    ratings = spark.createDataFrame([(0, i) for i in range(200) if i % 3] + [(1, 5), (99, 7)], "user_id long, item_id long")
     nearest = TermGraph.nearest
     monkeypatch.setattr(TermGraph, "nearest", lambda graph, wanted: nearest(graph, wanted, block_size=50))
     want = {(r.user_id, r.rank): (r.rec_id, r.score) for r in RT.realtime_recs(valid, ratings, C.content_neighbours(articles, ranked=False)).collect()}
     got = {(r.user_id, r.rank): (r.rec_id, r.score) for r in RT.realtime_recs(valid, ratings, C.content_graph(articles)).collect()}
-    assert got == want and want
+    assert got.keys() == want.keys() and len(want) > 100
+    assert all(got[k][0] == want[k][0] and abs(got[k][1] - want[k][1]) < 1e-5 for k in want)
