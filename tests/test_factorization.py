@@ -2,10 +2,12 @@
 
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from feedrank.operators import factorization as M
+from feedrank.operators.similarity import _best_in_block
 
 
 @pytest.fixture(scope="module")
@@ -116,3 +118,32 @@ def test_prediction_errors(spark, planted):
     rows = M.prediction_errors(fit, planted).collect()
     assert len(rows) == planted.count()
     assert all(abs(r["error"] - (r["score"] - r["prediction"])) < 1e-12 for r in rows)
+
+
+def test_best_partners_of_a_block(spark):
+    """Each reader gets the best articles that they have not rated, and hardly more rows than that."""
+    rng = np.random.default_rng(3)  # factors made up for the test, with articles of very different lengths
+    items = rng.normal(size=(900, 4)) * rng.exponential(size=(900, 1))
+    readers = rng.normal(size=(40, 4))
+    rated = [rng.choice(900, size=n, replace=False) + 5_000 for n in rng.integers(0, 60, 40)]
+    asking = pd.DataFrame({"id": np.arange(40), "depth": np.where(np.arange(40) % 3, 10, 30), "vector": list(readers), "without": rated})
+    block = pd.DataFrame({"id": np.arange(900) + 5_000, "vector": list(items)}).sample(frac=1, random_state=1)
+    got = _best_in_block(0.0, rows_at_once=7, first=50, step=64)((), asking, block)
+    assert len(got) == asking["depth"].sum()
+    for reader, depth, vector, without in asking.itertuples(index=False):
+        scores = pd.Series(items @ vector, index=np.arange(900) + 5_000).drop(without).nlargest(depth)
+        own = got[got["id"] == reader].sort_values("score", ascending=False)
+        assert own["partner"].tolist() == scores.index.tolist() and np.allclose(own["score"], scores)
+
+
+def test_top_lists_of_a_fit(spark, planted):
+    fit = M.train_als(planted, rank=2, iterations=2)
+    factors = {(r["kind"], r["id"]): np.array(r["features"]) for r in fit.factors().collect()}
+    items = sorted(i for kind, i in factors if kind == "item")
+    got = {}
+    for r in M.user_recs(fit, k=7).orderBy("user_id", "rank").collect():
+        got.setdefault(r["user_id"], []).append(r["rec_id"])
+    for kind, user in factors:
+        if kind == "user":
+            best = sorted((-float(factors[(kind, user)] @ factors[("item", i)]), i) for i in items)
+            assert got.get(user, []) == [i for s, i in best if s < 0][:7]
