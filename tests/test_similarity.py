@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from feedrank.operators import content as C
 from feedrank.operators import realtime as RT
 from feedrank.operators.ranking import global_rank
-from feedrank.operators.similarity import TermGraph, _best_by_terms, dense_cosine_join, nearest_vectors, sparse_cosine_join
+from feedrank.operators.similarity import TermGraph, _best_by_terms, _term_edges, dense_cosine_join, nearest_vectors, sparse_cosine_join
 
 
 def brute_dense(vectors, min_score):
@@ -188,3 +188,12 @@ def test_lists_from_looked_up_content_edges_equal_those_from_all_edges(spark, mo
     got = {(r.user_id, r.rank): (r.rec_id, r.score) for r in RT.realtime_recs(valid, ratings, C.content_graph(articles)).collect()}
     assert got.keys() == want.keys() and len(want) > 100
     assert all(got[k][0] == want[k][0] and abs(got[k][1] - want[k][1]) < 1e-5 for k in want)
+
+
+def test_edges_of_similar_vectors_leave_a_task_in_pieces():
+    """A block of 300 equal vectors, made up for the test, has 44,850 edges, which are never held all at once."""
+    block = pd.DataFrame({"item_id": range(300), "term": 1, "u": 1.0, "block": 0, "lo": 0, "hi": 0})
+    pieces = list(_term_edges(0.4, True, at_once=1000)(iter([block[:100], block[100:]])))
+    assert max(map(len, pieces)) < 1300
+    edges = pd.concat(pieces)
+    assert set(zip(edges["i"], edges["j"])) == {(i, j) for i in range(300) for j in range(i + 1, 300)} and len(edges) == 44_850
