@@ -143,6 +143,7 @@ def test_top_lists_of_a_fit(spark, planted):
     got = {}
     for r in M.user_recs(fit, k=7).orderBy("user_id", "rank").collect():
         got.setdefault(r["user_id"], []).append(r["rec_id"])
+        assert r["score"] == float(np.float32(r["score"]))  # single precision, like every prediction
     for kind, user in factors:
         if kind == "user":
             best = sorted((-float(factors[(kind, user)] @ factors[("item", i)]), i) for i in items)
