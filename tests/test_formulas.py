@@ -188,6 +188,20 @@ def test_heavy_readers_are_split_without_changing_results(spark):
     assert sorted(IC.cooccurrence(df, max_degree=3).collect()) == plain
     assert sorted(IC.co_rated_pairs(df, max_degree=3).collect()) == sorted(IC.co_rated_pairs(df).collect())
     assert IC.co_rated_pairs(df, max_degree=3).filter("user_id = 1").count() == 40 * 39
+    assert sorted(IC.itemcf_neighbours(df, 3, max_degree=3).collect()) == sorted(IC.itemcf_neighbours(df, 3).collect())
+
+
+def test_co_rated_items_leave_a_task_as_their_best_ones():
+    """A reader of 100 items makes 9,900 pairs; each item hands on only its two best, the least read ones."""
+    import numpy as np
+    import pyarrow as pa
+    reader = {"places": np.arange(100, dtype=np.int32), "items": np.arange(100, dtype=np.int32), "items_high": np.zeros(100, np.int32),
+              "ns": np.arange(3, 103, dtype=np.int16), "ns_high": np.zeros(100, np.int32)}  # as stored: offset by half their range
+    batch = pa.RecordBatch.from_arrays([pa.array([x]) for x in reader.values()], list(reader))
+    found = [r for b in IC._partner_counts(2)(iter([batch])) for r in b.to_pylist()]
+    assert len(found) < 250
+    best = sorted(r["rec_id"] - (1 << 31) for r in found if r["item_id"] == (1 << 31) + 50)
+    assert best[:2] == [0, 1]
 
 
 def test_page_recs_slices_after_the_offset(spark):
