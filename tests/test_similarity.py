@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from feedrank.operators import content as C
 from feedrank.operators import realtime as RT
 from feedrank.operators.ranking import global_rank
-from feedrank.operators.similarity import (TermGraph, _best_by_terms, _packed_edges, _ranked_lists, _term_edges, dense_cosine_join,
-                                           nearest_vectors, sparse_cosine_join)
+from feedrank.operators.similarity import (TermGraph, _best_by_terms, _dense_edges, _packed_edges, _ranked_lists, _term_edges,
+                                           dense_cosine_join, nearest_vectors, sparse_cosine_join)
 
 
 def brute_dense(vectors, min_score):
@@ -204,7 +204,7 @@ def test_edges_of_similar_vectors_leave_a_task_in_pieces():
 def test_neighbours_travel_packed_by_item():
     """300 equal vectors, made up for the test, have 89,700 ordered edges, which leave their task as one row for each item."""
     block = pd.DataFrame({"item_id": range(300), "term": 1, "u": 1.0, "block": 0, "lo": 0, "hi": 0})
-    packed = pd.concat(_packed_edges(0.4, True, np.array([100.0, 200.0]))(iter([block])))
+    packed = pd.concat(_packed_edges(_term_edges(0.4, True), 0.4, np.array([100.0, 200.0]))(iter([block])))
     assert len(packed) == 300 and packed["recs"].map(len).eq(299).all()
     assert packed.groupby("part")["item_id"].agg(["min", "max"]).values.tolist() == [[0, 99], [100, 199], [200, 299]]
 
@@ -216,3 +216,12 @@ def test_lists_are_ranked_across_batches(size):
                       "steps": pa.array([r[2] for r in rows], pa.list_(pa.int32()))})
     got = [tuple(r.values()) for b in _ranked_lists(iter(table.to_batches(max_chunksize=size))) for r in b.to_pylist()]
     assert got == [(1, 1, 4, 0.9), (1, 2, 3, 0.5), (1, 3, 5, 0.5), (1, 4, 9, 0.400001), (2, 1, 1, 0.7), (3, 1, 7, 0.000002), (3, 2, 8, 0.000001)]
+
+
+def test_dense_edges_leave_a_task_in_pieces():
+    """A block of 300 equal vectors, made up for the test, has 44,850 edges, which are never held all at once."""
+    block = pd.DataFrame({"item_id": range(300), "features": [np.ones(3)] * 300, "block": 0, "lo": 0, "hi": 0})
+    pieces = list(_dense_edges(0.4, at_once=3000)(iter([block[:100], block[100:]])))
+    assert max(map(len, pieces)) <= 3000
+    edges = pd.concat(pieces)
+    assert set(zip(edges["i"], edges["j"])) == {(i, j) for i in range(300) for j in range(i + 1, 300)} and len(edges) == 44_850
