@@ -1,5 +1,7 @@
 """ALS: codes, splits, predictions recomputed from factors, top-k lists and fit quality."""
 
+import re
+import time
 
 import numpy as np
 import pandas as pd
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 
 from feedrank.operators import factorization as M
 from feedrank.operators.similarity import _best_in_block
+from feedrank.session import checkpoint_root
 
 
 @pytest.fixture(scope="module")
@@ -148,3 +151,20 @@ def test_top_lists_of_a_fit(spark, planted):
         if kind == "user":
             best = sorted((-float(factors[(kind, user)] @ factors[("item", i)]), i) for i in items)
             assert got.get(user, []) == [i for s, i in best if s < 0][:7]
+
+
+def test_a_fit_does_not_keep_the_shuffle_files_of_all_iterations(spark):
+    """Ten iterations write over twenty shuffles; most are gone soon after the fit."""
+    checkpoint_root(spark)
+    ratings = spark.createDataFrame([(u, i, float(u * i % 5)) for u in range(30) for i in range(20)], "user_id long, item_id long, score double")
+    mapping = M.encode_ids(ratings).persist()
+    mapping.count()
+    blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    shuffles = lambda: set(re.findall(r"shuffle_(\d+)_", blocks.getAllBlocks().mkString(" ")))
+    before = shuffles()
+    fit = M.train_als(ratings, mapping)
+    end = time.monotonic() + 20
+    while len(shuffles() - before) > 12 and time.monotonic() < end:
+        time.sleep(0.2)
+    assert len(shuffles() - before) <= 12
+    assert fit.factors().count() == 50
